@@ -430,14 +430,14 @@ def merged_fragments(docs: DataFrame) -> DataFrame:
     Repeats and nulls are kept and nothing is summed; a key with no allowed pair
     has an empty list.
     """
-    keyed = keyed_objects(docs)
+    keyed = keyed_objects(docs).withColumnRenamed("source_file", "file_path")
     per_object = keyed.select(
         *MERGE_KEY[:-1],
         F.col("key_file").alias("source_file"),
         F.transform(
             "pairs",
             lambda p: F.struct(
-                F.col("source_file").alias("f"),
+                F.col("file_path").alias("f"),
                 F.col("group_pos").alias("g"),
                 F.col("object_pos").alias("o"),
                 p["token_pos"].alias("t"),
