@@ -41,6 +41,12 @@ MISSING_TOKENS = ("NIL", "null")
 #: A decimal number as written in a value list.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+#: A value list whose every token is ``NIL``, ``null`` or a decimal number,
+#: single-space separated (trailing spaces allowed). Lists that match need no
+#: token-by-token check.
+_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+CLEAN_LIST_PATTERN = rf"^(?:(?:NIL|null|{_NUM})(?: (?:NIL|null|{_NUM}))*)? *$"
+
 #: The family whose key is the cell alone; every other family is keyed by the
 #: neighbour pair and the file path.
 CELL_FAMILY = "HSPA"
@@ -98,5 +104,15 @@ def counter_value(token: Column) -> Column:
     return F.when(~is_missing_token(token) & is_number_token(token), token.cast("double"))
 
 
+def has_digits_after(text: Column, marker: str) -> Column:
+    """Whether a digit follows the first ``marker`` somewhere in ``text``."""
+    return F.coalesce(text.rlike("\\Q" + marker + "\\E[^0-9]*[0-9]"), F.lit(False))
+
+
+def fast_counter_value(token: Column) -> Column:
+    """Cast of a token already known to be ``NIL``, ``null`` or a decimal number."""
+    return F.when(~is_missing_token(token), token.try_cast("double"))
+
+
 def is_integer_text(text: Column) -> Column:
     return text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("int").isNotNull()

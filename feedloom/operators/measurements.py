@@ -120,6 +120,41 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
             g["family"].alias("family"),
             g["types"].alias("types"),
             F.transform(g["types"], lambda t: lookups.is_allowed(g["family"], t)).alias("allowed"),
+            g["values"].alias("values"),
+        ),
+    )
+    staged = staged.withColumn("groups", groups_full)
+    counters = lookups.output_counters()
+
+    def allowed_positions(g: Column) -> Column:
+        marked = F.transform(g["allowed"], lambda a, i: F.when(a, i + 1))
+        return F.filter(marked, lambda x: x.isNotNull())
+
+    def last_position(g: Column, counter: str) -> Column:
+        hits = F.transform(
+            g["types"], lambda t, i: F.when((t == F.lit(counter)) & F.element_at(g["allowed"], i + 1), i + 1)
+        )
+        return F.array_max(hits)
+
+    def repeats(g: Column) -> Column:
+        allowed_types = F.filter(
+            F.transform(g["types"], lambda t, i: F.when(F.element_at(g["allowed"], i + 1), t)),
+            lambda x: x.isNotNull(),
+        )
+        return F.size(allowed_types) != F.size(F.array_distinct(allowed_types))
+
+    groups_full = F.transform(
+        F.col("groups"),
+        lambda g: F.struct(
+            g["group_pos"].alias("group_pos"),
+            g["group_id_raw"].alias("group_id_raw"),
+            g["group_id"].alias("group_id"),
+            g["family"].alias("family"),
+            g["types"].alias("types"),
+            g["allowed"].alias("allowed"),
+            allowed_positions(g).alias("allowed_pos"),
+            F.array(*[last_position(g, c) for c in counters]).cast("array<int>").alias("counter_pos"),
+            repeats(g).alias("repeats"),
             F.transform(
                 g["values"],
                 lambda o, j: F.struct(
@@ -135,18 +170,24 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
     rnc_id = X.first_digits_after(F.col("source_file"), X.RNC_MARKER)
 
     def group_bad_key(g: Column) -> Column:
-        return g["family"].isNotNull() & F.exists(
-            g["objects"], lambda o: _object_key_bad(g["family"], o["ldn"])
-        )
+        def bad(o: Column) -> Column:
+            ldn = o["ldn"]
+            cell_ok = X.has_digits_after(ldn, X.NODEB_MARKER) & X.has_digits_after(ldn, X.CELL_MARKER)
+            pair_ok = X.has_digits_after(ldn, X.DEST_RNC_MARKER) & X.has_digits_after(ldn, X.DEST_CELL_MARKER)
+            return ~(cell_ok & ((g["family"] == F.lit(X.CELL_FAMILY)) | pair_ok))
+
+        return g["family"].isNotNull() & F.exists(g["objects"], bad)
 
     def group_bad_value(g: Column) -> Column:
-        return g["family"].isNotNull() & F.exists(
-            g["objects"],
-            lambda o: F.exists(
-                _pairs(g["types"], g["allowed"], X.split_list(o["results"])),
-                lambda p: p["allowed"] & _token_bad(p["token"]),
-            ),
-        )
+        def bad(o: Column) -> Column:
+            tokens = X.split_list(o["results"])
+            slow = F.exists(
+                g["allowed_pos"],
+                lambda i: (i <= F.size(tokens)) & _token_bad(F.element_at(tokens, i)),
+            )
+            return ~o["results"].rlike(X.CLEAN_LIST_PATTERN) & slow
+
+        return g["family"].isNotNull() & (F.size(g["allowed_pos"]) > 0) & F.exists(g["objects"], bad)
 
     reason = (
         F.when(F.col("n_bytes") == 0, F.lit("empty"))
@@ -213,7 +254,7 @@ def explode_groups(docs: DataFrame) -> DataFrame:
 
 def explode_objects(groups: DataFrame) -> DataFrame:
     """One row per measured object of each group."""
-    keep = [c for c in groups.columns if c != "objects"]
+    keep = [c for c in groups.columns if c not in ("objects", "values")]
     return groups.select(*keep, F.inline("objects"))
 
 
@@ -249,6 +290,7 @@ def keyed_objects(docs: DataFrame) -> DataFrame:
 
     ``HSPA`` rows carry null ``dest_rnc``, ``dest_cellid`` and ``key_file``; every
     other family is keyed by the neighbour pair and the file path as well.
+    ``tokens`` is the object's value list split by position.
     """
     groups = explode_groups(usable_documents(docs)).where(F.col("family").isNotNull())
     objects = with_pairs(explode_objects(groups))
@@ -269,10 +311,20 @@ def keyed_objects(docs: DataFrame) -> DataFrame:
         "group_pos",
         "object_pos",
         "ldn",
-        F.filter("pairs", lambda p: p["allowed"]).alias("pairs"),
+        "results",
+        X.split_list(F.col("results")).alias("tokens"),
+        "types",
+        "allowed",
+        "counter_pos",
+        "repeats",
     )
 
 
+def allowed_pairs_of(types: Column, allowed: Column, tokens: Column) -> Column:
+    """An object's allowed (counter, token) pairs, in token order."""
+    return F.filter(_pairs(types, allowed, tokens), lambda p: p["allowed"])
+
+
 def last_value_of(pairs: Column, counter: str) -> Column:
     """The last non-null value of ``counter`` among an object's allowed pairs."""
     return F.aggregate(
@@ -285,6 +337,25 @@ def last_value_of(pairs: Column, counter: str) -> Column:
     )
 
 
+def counter_values(keyed: DataFrame, all_counters: list[str], wanted: list[str]) -> list[Column]:
+    """Per object, the last non-null value of each wanted counter, as one column each.
+
+    ``all_counters`` is the counter order the parse stage resolved positions
+    for. A counter listed once in its group is read straight from its position
+    (plain, code-generated expressions); groups that list an allowed counter
+    twice take the exact scan over the object's pairs.
+    """
+    tokens = F.col("tokens")
+    pairs = allowed_pairs_of(F.col("types"), F.col("allowed"), tokens)
+    cols = []
+    for c in wanted:
+        k = all_counters.index(c)
+        pos = F.element_at(F.col("counter_pos"), k + 1)
+        fast = F.when(pos.isNotNull(), X.fast_counter_value(F.try_element_at(tokens, pos)))
+        cols.append(F.when(F.col("repeats"), last_value_of(pairs, c)).otherwise(fast).alias(c))
+    return cols
+
+
 #: Full key of a wide row in the merged, family-tagged form.
 MERGE_KEY = ["family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file"]
 
@@ -308,14 +379,14 @@ def wide_rows(keyed: DataFrame, counters: list[str]) -> DataFrame:
         "dest_cellid",
         F.col("key_file").alias("source_file_key"),
         ordering.alias("ord"),
-        *[last_value_of(F.col("pairs"), c).alias(c) for c in counters],
+        *counter_values(keyed, counters, counters),
     )
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c) for c in counters]
-    grouped = values.groupBy(
-        "family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file_key"
-    ).agg(*aggs) if aggs else values.select(
-        "family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file_key"
-    ).distinct()
+    keys = ["family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file_key"]
+    if counters:
+        aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c) for c in counters]
+        grouped = values.groupBy(*keys).agg(*aggs)
+    else:
+        grouped = values.select(*keys).distinct()
     return grouped.withColumnRenamed("source_file_key", "source_file")
 
 
@@ -435,7 +506,7 @@ def merged_fragments(docs: DataFrame) -> DataFrame:
         *MERGE_KEY[:-1],
         F.col("key_file").alias("source_file"),
         F.transform(
-            "pairs",
+            allowed_pairs_of(F.col("types"), F.col("allowed"), F.col("tokens")),
             lambda p: F.struct(
                 F.col("file_path").alias("f"),
                 F.col("group_pos").alias("g"),

@@ -72,18 +72,28 @@ def lookups_of(inputs: PmInputs, with_schemas: bool = True) -> L.PmLookups:
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give every core files to parse when the scan yields fewer partitions than cores.
+
+    Parsing dominates the load, and a table of large text cells may sit in one
+    row group. Large inputs already scan into many partitions and pass through
+    unchanged, so no shuffle is added at scale.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "source_file")
+    return files
+
+
 def documents(inputs: PmInputs, lookups: L.PmLookups) -> DataFrame:
-    return M.pm_documents(inputs.files, lookups)
+    return M.pm_documents(spread_files(inputs.files), lookups)
 
 
 def all_counters(lookups: L.PmLookups) -> list[str]:
     """Union of every family's declared counters, in a fixed order."""
-    seen: list[str] = []
-    for fam in sorted(lookups.schemas):
-        for c in lookups.counters_of(fam):
-            if c not in seen:
-                seen.append(c)
-    return seen
+    return lookups.output_counters()
 
 
 def wide_by_family(docs: DataFrame, lookups: L.PmLookups, days: tuple[str, ...] | None = None) -> DataFrame:

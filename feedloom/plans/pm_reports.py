@@ -172,7 +172,7 @@ def pm_late_data_revisions(spark: SparkSession, folder: str, cutoff: str = "2026
         *CELL_KEY,
         on_time.alias("on_time"),
         F.struct("source_file", "group_pos", "object_pos").alias("ord"),
-        *[M.last_value_of(F.col("pairs"), c).alias(c) for c in counters],
+        *M.counter_values(keyed, lookups.output_counters(), counters),
     )
     aggs = [F.max(F.col("on_time").cast("int")).alias("in_on_time")]
     for c in counters:

@@ -189,8 +189,7 @@ class PmLookups:
             return F.lit(None).cast("string")
         ids = sorted(self.families)
         table = F.map_from_arrays(
-            F.array(*[F.lit(i) for i in ids]).cast("array<int>"),
-            F.array(*[F.lit(self.families[i]) for i in ids]),
+            F.lit(ids).cast("array<int>"), F.lit([self.families[i] for i in ids]).cast("array<string>")
         )
         return F.element_at(table, group_id)
 
@@ -200,9 +199,7 @@ class PmLookups:
             return F.lit(False)
         cond = None
         for fam, counters in self.allowed.items():
-            test = (family == F.lit(fam)) & F.array_contains(
-                F.array(*[F.lit(c) for c in counters]), counter
-            )
+            test = (family == F.lit(fam)) & F.array_contains(F.lit(list(counters)).cast("array<string>"), counter)
             cond = test if cond is None else cond | test
         return F.coalesce(cond, F.lit(False))
 
@@ -210,6 +207,15 @@ class PmLookups:
         """Output counters of a family: the declared schema's counter fields."""
         return self.schemas[family].counter_names
 
+    def output_counters(self) -> list[str]:
+        """Union of every family's declared counters, in a fixed order."""
+        seen: list[str] = []
+        for fam in sorted(self.schemas):
+            for c in self.counters_of(fam):
+                if c not in seen:
+                    seen.append(c)
+        return seen
+
     def check_allowed_in_schema(self) -> None:
         """Every allowed counter must be a column of its family's declared schema."""
         for fam, counters in self.allowed.items():

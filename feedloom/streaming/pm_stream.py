@@ -77,7 +77,7 @@ def start_stream_load(
         F.col("key_file").alias("key_source"),
         F.lit(None).cast("string").alias("reason"),
         F.struct("source_file", "group_pos", "object_pos").alias("ord"),
-        *[M.last_value_of(F.col("pairs"), c).alias(c) for c in counters],
+        *M.counter_values(keyed, counters, counters),
     )
     broken = M.quarantined_files(docs).select(
         F.lit(None).cast("string").alias("family"),
