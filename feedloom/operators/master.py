@@ -33,8 +33,8 @@ def keyed_store(stored: DataFrame, family: str) -> DataFrame:
 def key_collisions(stored: DataFrame, family: str) -> DataFrame:
     """Master keys held by two or more stored rows; ``distinct_rows`` counts distinct whole rows.
 
-    Whole rows are compared through a hash of all columns plus the row itself in
-    a second, per-key step, so only rows of colliding keys are compared.
+    Rows are first grouped on all their columns (nulls equal to nulls), with
+    partial aggregation, then the distinct rows of each key are counted.
     """
     keyed = keyed_store(stored, family)
     cols = stored.columns

@@ -327,3 +327,56 @@ def pm_counter_null_rates(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("value").alias("mean"),
         F.max("value").alias("max"),
     )
+
+
+# -- reference SQL (DuckDB, over the input tables registered as views) --------
+
+GROUP_LOOKUP_SQL = """
+SELECT CAST(split_part(line, ',', 1) AS INTEGER) AS group_id,
+       arg_max(split_part(line, ',', 2), line_no) AS family
+FROM om_group_lines
+WHERE len(string_split(line, ',')) >= 2
+GROUP BY 1
+"""
+
+COUNTER_ALLOWLIST_SQL = """
+SELECT DISTINCT split_part(head, '|', 1) AS family,
+       substr(head, strpos(head, '|') + 1) AS counter
+FROM (SELECT split_part(line, ',', 1) AS head FROM counter_lines)
+WHERE strpos(head, '|') > 0
+"""
+
+MASTER_KEYS_SQL = """
+SELECT 'HSPA' AS family,
+       concat_ws('|', begintime, rnc_id, nodeb_id, cell_id) AS master_key
+FROM hspa_store
+UNION ALL
+SELECT 'UMTSCELL',
+       concat_ws('|', begintime, rnc_id, nodeb_id, cell_id, dest_rnc, dest_cellid, source_file)
+FROM umtscell_store
+"""
+
+MASTER_KEY_COLLISIONS_SQL = """
+WITH h AS (
+  SELECT concat_ws('|', begintime, rnc_id, nodeb_id, cell_id) AS master_key, n
+  FROM (SELECT *, count(*) AS n FROM hspa_store GROUP BY ALL)
+), u AS (
+  SELECT concat_ws('|', begintime, rnc_id, nodeb_id, cell_id, dest_rnc, dest_cellid, source_file) AS master_key, n
+  FROM (SELECT *, count(*) AS n FROM umtscell_store GROUP BY ALL)
+)
+SELECT 'HSPA' AS family, master_key, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows
+FROM h GROUP BY master_key HAVING sum(n) >= 2
+UNION ALL
+SELECT 'UMTSCELL', master_key, sum(n)::BIGINT, count(*)::BIGINT
+FROM u GROUP BY master_key HAVING sum(n) >= 2
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH g AS (
+  SELECT content, count(*) AS copies, min(source_file) AS first_file, min(landed_at) AS first_landed
+  FROM pm_files WHERE octet_length(encode(content)) > 0
+  GROUP BY content HAVING count(*) >= 2
+)
+SELECT f.source_file, g.first_file, g.copies::BIGINT AS copies, g.first_landed
+FROM pm_files f JOIN g USING (content)
+"""
