@@ -130,11 +130,19 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
         marked = F.transform(g["allowed"], lambda a, i: F.when(a, i + 1))
         return F.filter(marked, lambda x: x.isNotNull())
 
-    def last_position(g: Column, counter: str) -> Column:
-        hits = F.transform(
-            g["types"], lambda t, i: F.when((t == F.lit(counter)) & F.element_at(g["allowed"], i + 1), i + 1)
-        )
-        return F.array_max(hits)
+    def counter_positions(g: Column) -> Column:
+        # For each output counter, its last allowed position in the group's counter list.
+        if not counters:
+            return F.array().cast("array<int>")
+        names = F.lit(counters).cast("array<string>")
+        return F.transform(
+            names,
+            lambda c: F.array_max(
+                F.transform(
+                    g["types"], lambda t, i: F.when((t == c) & F.element_at(g["allowed"], i + 1), i + 1)
+                )
+            ),
+        ).cast("array<int>")
 
     def repeats(g: Column) -> Column:
         allowed_types = F.filter(
@@ -153,7 +161,7 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
             g["types"].alias("types"),
             g["allowed"].alias("allowed"),
             allowed_positions(g).alias("allowed_pos"),
-            F.array(*[last_position(g, c) for c in counters]).cast("array<int>").alias("counter_pos"),
+            counter_positions(g).alias("counter_pos"),
             repeats(g).alias("repeats"),
             F.transform(
                 g["values"],
@@ -337,22 +345,41 @@ def last_value_of(pairs: Column, counter: str) -> Column:
     )
 
 
-def counter_values(keyed: DataFrame, all_counters: list[str], wanted: list[str]) -> list[Column]:
+def with_exact_values(keyed: DataFrame, all_counters: list[str]) -> DataFrame:
+    """Add ``exact_values``: for objects of groups listing an allowed counter twice, the
+    last non-null value of every output counter found by scanning the object's pairs
+    (null for all other objects, which read values straight from their positions)."""
+    pairs = allowed_pairs_of(F.col("types"), F.col("allowed"), F.col("tokens"))
+    names = F.lit(list(all_counters)).cast("array<string>")
+    exact = F.transform(
+        names,
+        lambda name: F.aggregate(
+            pairs,
+            F.lit(None).cast("double"),
+            lambda acc, p: F.when(
+                (p["counter"] == name) & X.counter_value(p["token"]).isNotNull(), X.counter_value(p["token"])
+            ).otherwise(acc),
+        ),
+    )
+    return keyed.withColumn("exact_values", F.when(F.col("repeats"), exact))
+
+
+def counter_values(all_counters: list[str], wanted: list[str]) -> list[Column]:
     """Per object, the last non-null value of each wanted counter, as one column each.
 
-    ``all_counters`` is the counter order the parse stage resolved positions
-    for. A counter listed once in its group is read straight from its position
-    (plain, code-generated expressions); groups that list an allowed counter
-    twice take the exact scan over the object's pairs.
+    Needs the columns of ``with_exact_values``. ``all_counters`` is the counter
+    order the parse stage resolved positions for. A counter listed once in its
+    group is read straight from its position with plain, code-generated
+    expressions.
     """
     tokens = F.col("tokens")
-    pairs = allowed_pairs_of(F.col("types"), F.col("allowed"), tokens)
     cols = []
     for c in wanted:
         k = all_counters.index(c)
         pos = F.element_at(F.col("counter_pos"), k + 1)
         fast = F.when(pos.isNotNull(), X.fast_counter_value(F.try_element_at(tokens, pos)))
-        cols.append(F.when(F.col("repeats"), last_value_of(pairs, c)).otherwise(fast).alias(c))
+        exact = F.element_at(F.col("exact_values"), k + 1)
+        cols.append(F.when(F.col("repeats"), exact).otherwise(fast).alias(c))
     return cols
 
 
@@ -369,7 +396,7 @@ def wide_rows(keyed: DataFrame, counters: list[str]) -> DataFrame:
     their key. This is the loads' only shuffle; partial aggregation runs before it.
     """
     ordering = F.struct("source_file", "group_pos", "object_pos")
-    values = keyed.select(
+    values = with_exact_values(keyed, counters).select(
         F.col("family"),
         "begintime",
         "rnc_id",
@@ -379,7 +406,7 @@ def wide_rows(keyed: DataFrame, counters: list[str]) -> DataFrame:
         "dest_cellid",
         F.col("key_file").alias("source_file_key"),
         ordering.alias("ord"),
-        *counter_values(keyed, counters, counters),
+        *counter_values(counters, counters),
     )
     keys = ["family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file_key"]
     if counters:

@@ -167,12 +167,12 @@ def pm_late_data_revisions(spark: SparkSession, folder: str, cutoff: str = "2026
     counters = lookups.counters_of(CELL_FAMILY)
     keyed = M.keyed_objects(M.usable_documents(docs)).where(F.col("family") == CELL_FAMILY)
     on_time = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
-    vals = keyed.select(
+    vals = M.with_exact_values(keyed, lookups.output_counters()).select(
         "begintime",
         *CELL_KEY,
         on_time.alias("on_time"),
         F.struct("source_file", "group_pos", "object_pos").alias("ord"),
-        *M.counter_values(keyed, lookups.output_counters(), counters),
+        *M.counter_values(lookups.output_counters(), counters),
     )
     aggs = [F.max(F.col("on_time").cast("int")).alias("in_on_time")]
     for c in counters:

@@ -66,7 +66,7 @@ def start_stream_load(
     counters = P.all_counters(lookups)
     docs = M.pm_documents(files, lookups)
     keyed = M.keyed_objects(docs)
-    values = keyed.select(
+    values = M.with_exact_values(keyed, counters).select(
         "family",
         "begintime",
         "rnc_id",
@@ -77,7 +77,7 @@ def start_stream_load(
         F.col("key_file").alias("key_source"),
         F.lit(None).cast("string").alias("reason"),
         F.struct("source_file", "group_pos", "object_pos").alias("ord"),
-        *M.counter_values(keyed, counters, counters),
+        *M.counter_values(counters, counters),
     )
     broken = M.quarantined_files(docs).select(
         F.lit(None).cast("string").alias("family"),
