@@ -53,7 +53,8 @@ def write_dataset_once(df: DataFrame, path: str, resume: bool) -> str:
     """Write a dataset unless a complete one is already there.
 
     Without ``resume`` an existing path is an error. With ``resume`` a complete
-    dataset is kept as it is, and a partial one (no ``_SUCCESS``) is replaced.
+    dataset is kept as it is, and a partial one (no ``_SUCCESS``) is replaced:
+    the new dataset is swapped in and the partial one moved aside.
     Returns ``'written'``, ``'kept'`` or ``'replaced'``.
     """
     spark = df.sparkSession
@@ -62,23 +63,31 @@ def write_dataset_once(df: DataFrame, path: str, resume: bool) -> str:
         raise FileExistsError(f"dataset already exists: {path}")
     if exists and dataset_complete(spark, path):
         return "kept"
-    write_parquet_dataset(df, path, mode="overwrite" if exists else "errorifexists")
-    return "replaced" if exists else "written"
+    if exists:
+        swap_in(df, path)
+        return "replaced"
+    write_parquet_dataset(df, path)
+    return "written"
 
 
-def swap_in(df: DataFrame, target: str) -> str:
+def swap_in(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Write ``df`` beside ``target`` and move it into place only once it is complete.
 
     An existing ``target`` is moved aside (kept, never deleted) just before the
-    new dataset takes its name. Returns the path the old dataset was moved to,
-    or ``''`` if there was none.
+    new output takes its name, so readers see either the old or the new output,
+    and a stopped write never leaves a partial one at ``target``. Returns the
+    path the old output was moved to, or ``''`` if there was none.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = f"{target.rstrip('/')}.next-{token}"
-    write_parquet_dataset(df, staging)
+    writer = df.write.mode("errorifexists")
+    if fmt == "parquet":
+        writer.option("compression", "snappy").parquet(staging)
+    else:
+        writer.format(fmt).save(staging)
     if not dataset_complete(spark, staging):
-        raise OSError(f"new dataset at {staging} is incomplete; {target} left unchanged")
+        raise OSError(f"new output at {staging} is incomplete; {target} left unchanged")
     moved = ""
     if path_exists(spark, target):
         moved = f"{target.rstrip('/')}.replaced-{token}"
@@ -95,9 +104,10 @@ def delimited_record(columns: list[str]) -> Column:
 
 
 def export_delimited(df: DataFrame, directory: str) -> None:
-    """Overwrite ``directory`` with headerless Ctrl-A delimited text, one record per row.
+    """Replace ``directory`` with headerless Ctrl-A delimited text, one record per row.
 
     Values are written as they are: a newline inside a value splits the record
-    over two lines of the files, as in a plain text export.
+    over two lines of the files, as in a plain text export. Earlier contents,
+    including files of a stopped run, are moved aside, never mixed in.
     """
-    df.select(delimited_record(df.columns).alias("value")).write.mode("overwrite").text(directory)
+    swap_in(df.select(delimited_record(df.columns).alias("value")), directory, fmt="text")
