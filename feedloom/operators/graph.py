@@ -1,11 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as each node's own id and repeatedly take the smallest label among
-a node's neighbours, with a pointer-jumping step (a node adopts its label's
-label) that roughly halves the remaining distance each round. Every round is a
-few joins and aggregations on Spark; the label table is checkpointed to the
-shared folder each round so lineage stays short and a lost executor costs at
-most one round.
+Edges are rewritten until every node points straight at the smallest node of its
+component. One pass first links each node's larger neighbours to the smallest
+node it sees, then links its smaller neighbours to that node. The distance to the
+smallest node shrinks by a constant factor each pass, so a chain of a thousand
+nodes takes about ten passes. Every pass is a few joins and aggregations on
+Spark; its edges are checkpointed to the shared folder, which keeps lineage short
+and costs at most one pass when an executor is lost.
 """
 
 from __future__ import annotations
@@ -16,10 +17,6 @@ from pyspark.sql import functions as F
 #: Bits for the cell part of a combined (rnc, cell) node id.
 _CELL_BITS = 32
 
-#: Safety bound on rounds; label propagation with pointer jumping needs about
-#: log2(diameter) + a few rounds, so this is never reached on real graphs.
-MAX_ROUNDS = 200
-
 
 def node_id(rnc: str, cell: str) -> Column:
     """Combine (rnc, cell) into one long that orders by rnc, then cell."""
@@ -34,30 +31,46 @@ def node_cell(col: str) -> Column:
     return (F.col(col) - F.shiftleft(F.shiftright(F.col(col), _CELL_BITS), _CELL_BITS)).cast("int")
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Changes whenever the set of edges does."""
+    row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.bit_xor(F.hash("low", "high"))).first()
+    return tuple(row)
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Give each node's larger neighbours an edge to the smallest node it sees."""
+    smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("root"))
+    return links.join(smallest, "low", "left").select("high", F.coalesce("root", "low").alias("low"))
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Give each node and its smaller neighbours an edge to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+    moved = links.join(smallest, "high").where(F.col("low") != F.col("root")).select(
+        F.col("low").alias("high"), F.col("root").alias("low")
+    )
+    return moved.unionByName(smallest.select("high", F.col("root").alias("low")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; component = smallest node id.
 
     Direction and repeated edges do not matter; a self-loop only adds its node.
+    The passes go on until no edge changes, however long the longest chain is.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        offered = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("offer")
-        )
-        step = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = step.alias("a").join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    ends = edges.select("src", "dst").checkpoint(eager=True)
+    links = (
+        ends.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before, now = None, _fingerprint(links)
+    while now != before:
+        larger = _link_larger(links).distinct()
+        links = _link_smaller(larger).distinct().checkpoint(eager=True)
+        before, now = now, _fingerprint(links)
+    nodes = ends.select(F.col("src").alias("node")).union(ends.select("dst")).distinct()
+    return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component")
+    )
