@@ -18,15 +18,15 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Pieces an encoder remembers (about 80 MB). Beyond that it forgets the long ones, which recur least.
-MAX_PIECES = 400_000
+#: Pieces an encoder remembers (about 200 MB). Beyond that it forgets the long ones, which recur least.
+MAX_PIECES = 1_000_000
 SHORT_PIECE = 6
 
 #: New pieces that go to the library as one text.
 JOINED = 1000
 
 #: Texts are encoded in groups of about this many characters, so that few pieces are held at once.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 
 
 #: How byte-level vocabularies write a space.
