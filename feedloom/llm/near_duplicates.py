@@ -12,9 +12,10 @@ their size, which a sketch shows without comparing every pair of texts:
 * Very small sets have too few windows to fill cells. They meet on the smallest window
   hashes, of which linked sets always share one among the first quarter.
 
-Equal sets are merged before the join. Every other set that shares a cell is compared
-with the cell's smallest doc_id, window by window, so a group of any size costs one
-comparison for each member and centre rather than one for each pair.
+Equal sets link without a comparison, and each task joins just one of those it meets.
+Every other set that shares a cell is compared with the cell's smallest doc_id, window
+by window, so a group of any size costs one comparison for each member and centre
+rather than one for each pair.
 """
 
 from __future__ import annotations
@@ -102,16 +103,22 @@ def sketch_keys(windows: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, keys`` for each row of ``docs(doc_id, text)``; equal sets have equal digests."""
+    """``doc_id, n_shingles, digest, keys`` for each row of ``docs(doc_id, text)``; equal sets have equal digests.
+
+    Of equal sets only the first that a task meets has keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[bytes] = set()
         for batch in batches:
             sizes, digests, keys = [], [], []
-            for windows in window_sets(batch.column(1)):
+            for windows, named in zip(window_sets(batch.column(1)), batch.column(0).is_valid().to_pylist()):
+                sums = np.array([windows.sum(), W.mix(windows).sum(), len(windows)], np.uint64).tobytes()
                 sizes.append(len(windows))
-                sums = np.array([windows.sum(), W.mix(windows).sum(), len(windows)], np.uint64)
-                digests.append(sums.tobytes())
-                keys.append(sketch_keys(windows))
+                digests.append(sums)
+                keys.append(sketch_keys(windows if named and sums not in met else windows[:0]))
+                if named:
+                    met.add(sums)
             edges = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.record_batch(
@@ -127,6 +134,74 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, _SKETCH)
 
 
+def centres(keys: DataFrame) -> DataFrame:
+    """``id, centre``: for each key of ``keys(key, id)``, all its ids with the smallest of them, without repeats.
+
+    The rows are range-sorted by key and id, so that a frequent key spreads over as many
+    tasks as it fills. Each task names the smallest id it has of a key; for the keys at
+    its two ends, which other tasks may share, the smallest of those is found afterwards.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(ids: np.ndarray, centre: np.ndarray, shared: list) -> pa.RecordBatch:
+            return pa.record_batch(
+                [pa.array(ids), pa.array(centre), pa.array(shared, pa.int64())], names=["id", "centre", "shared"]
+            )
+
+        key = centre = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys, ids = (np.asarray(c) for c in batch.columns)
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            smallest = ids[starts]
+            if key is None:
+                yield rows(ids[:1], ids[:1], [keys[0]])
+            elif key == keys[0]:
+                smallest[0] = centre
+            of_row = np.repeat(smallest, np.diff(np.append(starts, len(keys))))
+            other = ids != of_row
+            yield rows(ids[other], of_row[other], [None] * int(other.sum()))
+            key, centre = keys[-1], of_row[-1]
+        if key is not None:
+            yield rows(np.array([centre]), np.array([centre]), [key])
+
+    ordered = keys.select("key", "id").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    found = ordered.mapInArrow(run, "id long, centre long, shared long").distinct().checkpoint()
+    ends = found.where(F.col("shared").isNotNull()).select("id", "shared")
+    first = ends.groupBy("shared").agg(F.min("id").alias("centre"))
+    across = ends.join(first, "shared").where(F.col("id") != F.col("centre")).select("id", "centre")
+    return found.where(F.col("shared").isNull()).select("id", "centre").union(across).distinct()
+
+
+#: Bits of the filter that spares most texts a shuffle, one for each remainder of a doc_id's hash.
+FILTER_BITS = 1 << 26
+
+
+def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs(id, ...)`` whose id is in ``ids(id)``.
+
+    A bit filter of fixed size, at most ``FILTER_BITS``, first drops most other rows where
+    they are read. The join after it is exact, however full the filter is.
+    """
+    place = lambda: F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = (
+        ids.select(place().alias("bit"))
+        .groupBy((F.col("bit") / 32).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits"))
+        .toArrow()
+    )
+    table = np.zeros(FILTER_BITS // 32, np.uint32)
+    table[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def listed(bits: pa.Array) -> pa.Array:
+        bit = np.asarray(bits)
+        return pa.array((shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
+
+    return docs.where(F.arrow_udf(listed, "boolean")(place())).join(ids, "id", "left_semi")
+
+
 def packed_sets(text: Column) -> Column:
     """A text's window hashes as sorted 64-bit integers in one binary."""
 
@@ -163,21 +238,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     path = fresh_dir(spark, "window-sketches")
     sketches(docs).write.parquet(path)
     sketched = spark.read.parquet(path)
-    has_set = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = has_set.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
-    keys = classes.select(F.col("first.doc_id").alias("id"), F.explode("first.keys").alias("key")).checkpoint()
-    centres = keys.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-    met = (
-        keys.join(centres.where(F.col("centre") < F.col("last")), "key")
-        .where(F.col("id") != F.col("centre"))
-        .select("id", "centre")
-        .distinct()
-        .checkpoint()
-    )
-    compared = met.select("id").union(met.select("centre")).distinct()
+    met = centres(sketched.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))).checkpoint()
     sets = (
-        docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-        .join(compared, "id", "left_semi")
+        rows_with(
+            docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text"),
+            met.select("id").union(met.select("centre")).distinct(),
+        )
         .select("id", packed_sets(F.col("text")).alias("windows"))
         .checkpoint()
     )
@@ -187,15 +253,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(linked(F.col("windows"), F.col("others")))
         .select(F.col("id").alias("src"), F.col("centre").alias("dst"))
     )
-    components = connected_components(links)
-    named = classes.select("digest", F.col("first.doc_id").alias("node")).join(components, "node", "left")
-    named = named.select("digest", F.coalesce("component", "node").alias("component_id"))
-    alone = sketched.where((F.col("n_shingles") == 0) | F.col("doc_id").isNull())
+    with_set = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).select("doc_id", "digest")
+    first = with_set.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
+    equal = with_set.join(first, "digest").select(F.col("doc_id").alias("src"), "dst")
+    components = connected_components(links.union(equal))
     return (
-        has_set.select("doc_id", "n_shingles", "digest")
-        .join(named, "digest")
-        .select("doc_id", "n_shingles", "component_id")
-        .unionByName(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        sketched.select("doc_id", "n_shingles")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
 
 
