@@ -13,9 +13,11 @@ their size, which a sketch shows without comparing every pair of texts:
   hashes, of which linked sets always share one among the first quarter.
 
 Equal sets link without a comparison, and each task joins just one of those it meets.
-Every other set that shares a cell is compared with the cell's smallest doc_id, window
-by window, so a group of any size costs one comparison for each member and centre
-rather than one for each pair.
+Every other set that shares a cell is first compared with the cell's smallest doc_id,
+window by window, so a large group of near copies costs one comparison for each member
+and centre rather than one for each pair. Where that leaves a cell's sets in several
+groups, sets of different groups are compared with each other, in turns, until a turn
+finds no new link.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm import words as W
@@ -44,6 +47,12 @@ SMALL_SET = 64
 #: Ratio of the largest to the smallest set of a size band.
 BAND_RATIO = 1.5
 
+#: Documents that each one is compared with for a key whose documents are not all in one group.
+NEIGHBOURS = 32
+
+#: Rows of a frequent key that are shuffled together.
+PART_ROWS = 10_000
+
 #: Cells in which sets at the limit of linking are expected to agree.
 AGREEING_CELLS = 16
 
@@ -134,44 +143,75 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, _SKETCH)
 
 
-def centres(keys: DataFrame) -> DataFrame:
-    """``id, centre``: for each key of ``keys(key, id)``, all its ids with the smallest of them, without repeats.
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """``key, id, centre`` for each row of ``keys(key, id)`` whose key may be another row's too.
 
     The rows are range-sorted by key and id, so that a frequent key spreads over as many
-    tasks as it fills. Each task names the smallest id it has of a key; for the keys at
-    its two ends, which other tasks may share, the smallest of those is found afterwards.
+    tasks as it fills. ``centre`` is the smallest id that the row's task has of the key. A
+    key at either end of a task is listed even if it stands alone, as another task may share it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(ids: np.ndarray, centre: np.ndarray, shared: list) -> pa.RecordBatch:
-            return pa.record_batch(
-                [pa.array(ids), pa.array(centre), pa.array(shared, pa.int64())], names=["id", "centre", "shared"]
-            )
+        def rows(keys: np.ndarray, ids: np.ndarray, centre: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(keys), pa.array(ids), pa.array(centre)], names=["key", "id", "centre"])
 
-        key = centre = None
+        last = None
         for batch in batches:
             if not len(batch):
                 continue
             keys, ids = (np.asarray(c) for c in batch.columns)
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            counts = np.diff(np.append(starts, len(keys)))
             smallest = ids[starts]
-            if key is None:
-                yield rows(ids[:1], ids[:1], [keys[0]])
-            elif key == keys[0]:
-                smallest[0] = centre
-            of_row = np.repeat(smallest, np.diff(np.append(starts, len(keys))))
-            other = ids != of_row
-            yield rows(ids[other], of_row[other], [None] * int(other.sum()))
-            key, centre = keys[-1], of_row[-1]
-        if key is not None:
-            yield rows(np.array([centre]), np.array([centre]), [key])
+            if last and last[0] == keys[0]:
+                smallest[0] = last[1]
+            listed = counts > 1
+            listed[[0, -1]] = True
+            of_row = np.repeat(listed, counts)
+            yield rows(keys[of_row], ids[of_row], np.repeat(smallest, counts)[of_row])
+            last = keys[-1], smallest[-1]
 
     ordered = keys.select("key", "id").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    found = ordered.mapInArrow(run, "id long, centre long, shared long").distinct().checkpoint()
-    ends = found.where(F.col("shared").isNotNull()).select("id", "shared")
-    first = ends.groupBy("shared").agg(F.min("id").alias("centre"))
-    across = ends.join(first, "shared").where(F.col("id") != F.col("centre")).select("id", "centre")
-    return found.where(F.col("shared").isNull()).select("id", "centre").union(across).distinct()
+    return ordered.mapInArrow(run, "key long, id long, centre long")
+
+
+def with_centres(shared: DataFrame) -> DataFrame:
+    """``id, other``: every document of ``shared(key, id, centre)`` with the smallest one of each of its keys."""
+    first = shared.where(F.col("id") == F.col("centre")).select("key", "id").distinct()
+    smallest = first.groupBy("key").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
+    across = first.join(smallest, "key").select("id", "other")
+    within = shared.select("id", F.col("centre").alias("other"))
+    return within.union(across).where(F.col("id") != F.col("other")).distinct()
+
+
+def across_groups(shared: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """``id, other``: documents of ``shared(key, id)`` that have a key in common but no group yet.
+
+    ``nodes(id, component, n_shingles)`` tells the groups found so far. A key whose
+    documents are all in one group is done. The documents of any other key are shuffled,
+    anew in each ``turn``, and each meets the ``NEIGHBOURS`` after it, which are all the
+    others if the key has no more. Sets too different in size to link are left out.
+    """
+    members = shared.select("key", "id").join(nodes, "id")
+    split = members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
+    )
+    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / PART_ROWS))
+    following = (
+        Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key", F.lit(turn)), "id").rowsBetween(1, NEIGHBOURS)
+    )
+    fits = lambda o: (
+        (o["component"] != F.col("component"))
+        & (100 * F.least(o["n_shingles"], F.col("n_shingles")) >= PERCENT * F.greatest(o["n_shingles"], F.col("n_shingles")))
+    )
+    return (
+        members.join(split.where("low < high").select("key", "n"), "key")
+        .withColumn("part", part)
+        .withColumn("others", F.collect_list(F.struct("id", "component", "n_shingles")).over(following))
+        .select("id", F.explode(F.filter("others", fits)["id"]).alias("other"))
+        .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
+        .distinct()
+    )
 
 
 #: Bits of the filter that spares most texts a shuffle, one for each remainder of a doc_id's hash.
@@ -179,10 +219,10 @@ FILTER_BITS = 1 << 26
 
 
 def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs(id, ...)`` whose id is in ``ids(id)``.
+    """The rows of ``docs(id, ...)`` whose id is in ``ids(id)``, and perhaps a few others.
 
-    A bit filter of fixed size, at most ``FILTER_BITS``, first drops most other rows where
-    they are read. The join after it is exact, however full the filter is.
+    A bit filter of fixed size drops the other rows where they are read. What it lets
+    through by chance finds no partner in later joins.
     """
     place = lambda: F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = (
@@ -199,7 +239,7 @@ def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
         bit = np.asarray(bits)
         return pa.array((shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
 
-    return docs.where(F.arrow_udf(listed, "boolean")(place())).join(ids, "id", "left_semi")
+    return docs.where(F.arrow_udf(listed, "boolean")(place()))
 
 
 def packed_sets(text: Column) -> Column:
@@ -226,39 +266,54 @@ def linked(a: Column, b: Column) -> Column:
     return F.arrow_udf(run, "boolean")(a, b)
 
 
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``src, dst``: those of ``pairs(id, other)`` that link by their ``sets(id, windows)``."""
+    others = sets.select(F.col("id").alias("other"), F.col("windows").alias("others"))
+    return (
+        pairs.join(sets, "id")
+        .join(others, "other")
+        .where(linked(F.col("windows"), F.col("others")))
+        .select(F.col("id").alias("src"), F.col("other").alias("dst"))
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``; other columns are ignored.
 
     ``component_id`` is the smallest doc_id that a document's links reach, its own
     included. Null texts and texts without words have an empty set and link with
-    nothing. Rows without a doc_id are not linked and have no component. An empty table
-    gives no rows.
+    nothing. Rows without a doc_id are not linked and have no component. Rows that share
+    a doc_id are one document, linked by any of its texts. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    path = fresh_dir(spark, "window-sketches")
-    sketches(docs).write.parquet(path)
-    sketched = spark.read.parquet(path)
-    met = centres(sketched.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))).checkpoint()
+    path = fresh_dir(spark, "window-sets")
+    sketches(docs).select("doc_id", "n_shingles", "digest").write.parquet(f"{path}/sizes")
+    sizes = spark.read.parquet(f"{path}/sizes")
+    keys = sketches(docs).select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    shared_keys(keys).write.parquet(f"{path}/keys")
+    shared = spark.read.parquet(f"{path}/keys")
+    named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
     sets = (
-        rows_with(
-            docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text"),
-            met.select("id").union(met.select("centre")).distinct(),
-        )
+        rows_with(named, with_centres(shared).select(F.explode(F.array("id", "other")).alias("id")))
         .select("id", packed_sets(F.col("text")).alias("windows"))
         .checkpoint()
     )
-    links = (
-        met.join(sets, "id")
-        .join(sets.select(F.col("id").alias("centre"), F.col("windows").alias("others")), "centre")
-        .where(linked(F.col("windows"), F.col("others")))
-        .select(F.col("id").alias("src"), F.col("centre").alias("dst"))
-    )
-    with_set = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).select("doc_id", "digest")
+    with_set = sizes.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     first = with_set.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
     equal = with_set.join(first, "digest").select(F.col("doc_id").alias("src"), "dst")
-    components = connected_components(links.union(equal))
+    components = connected_components(confirmed_links(with_centres(shared), sets).union(equal)).checkpoint()
+    for turn in count():
+        nodes = with_set.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n_shingles")).join(
+            components.withColumnRenamed("node", "id"), "id", "left"
+        )
+        nodes = nodes.select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
+        found = confirmed_links(across_groups(shared, nodes, turn), sets).checkpoint()
+        if found.isEmpty():
+            break
+        known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        components = connected_components(found.union(known)).checkpoint()
     return (
-        sketched.select("doc_id", "n_shingles")
+        sizes.select("doc_id", "n_shingles")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
