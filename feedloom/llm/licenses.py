@@ -91,12 +91,15 @@ def text_words(text: Column) -> Column:
 
 
 def word_rarity(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> dict[str, float]:
-    """Inverse document frequency of every word of the notices, counted over all of ``docs(text)``."""
+    """Inverse document frequency of every word of the notices, counted over all of ``docs(text)``.
+
+    It is 0 for a word that no text has: looking it up finds nothing, and its absence tells nothing.
+    """
     vocabulary = sorted({w for n in notices for w in n.words})
     found = docs.select(F.explode(F.array_intersect(text_words(F.col("text")), F.lit(vocabulary))).alias("word"))
     counts = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
     total = docs.count()
-    return {w: math.log((total + 1) / (counts.get(w, 0) + 0.5)) for w in vocabulary}
+    return {w: math.log((total + 1) / (counts[w] + 0.5)) if w in counts else 0.0 for w in vocabulary}
 
 
 def _place(words: list[str], phrase: list[str]) -> int:
@@ -107,7 +110,7 @@ def _catalogue(notices: tuple[Notice, ...], rarity: dict[str, float]) -> Column:
     """The notices as one constant array. A word's weight is its share in its notice's rarity."""
     rows = []
     for n in notices:
-        whole = sum(rarity[w] for w in n.words)
+        whole = sum(rarity[w] for w in n.words) or 1.0
         words = [F.struct(F.lit(w).alias("word"), F.lit(rarity[w] / whole).alias("weight")) for w in n.words]
         phrases = [
             F.struct(F.lit(_place(n.words, p.split())).alias("at"), F.lit(p.split()).alias("words"))
