@@ -43,9 +43,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 #: A value list whose every token is ``NIL``, ``null`` or a decimal number,
 #: single-space separated (trailing spaces allowed). Lists that match need no
-#: token-by-token check.
+#: token-by-token check. The repeat is possessive: without a way back to keep, it
+#: needs no stack however long the list is.
 _NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-CLEAN_LIST_PATTERN = rf"^(?:(?:NIL|null|{_NUM})(?: (?:NIL|null|{_NUM}))*)? *$"
+CLEAN_LIST_PATTERN = rf"^(?:(?:NIL|null|{_NUM})(?: (?:NIL|null|{_NUM}))*+)? *$"
 
 #: The family whose key is the cell alone; every other family is keyed by the
 #: neighbour pair and the file path.
@@ -105,8 +106,8 @@ def counter_value(token: Column) -> Column:
 
 
 def has_digits_after(text: Column, marker: str) -> Column:
-    """Whether a digit follows the first ``marker`` somewhere in ``text``."""
-    return F.coalesce(text.rlike("\\Q" + marker + "\\E[^0-9]*[0-9]"), F.lit(False))
+    """Whether digits that fit an int follow the first ``marker`` somewhere in ``text``."""
+    return first_digits_after(text, marker).isNotNull()
 
 
 def fast_counter_value(token: Column) -> Column:

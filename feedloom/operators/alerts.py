@@ -49,6 +49,26 @@ def staging_lines(lines: DataFrame, month: str) -> DataFrame:
     return lines.where(staging_filter(month))
 
 
+#: The JSON that counts as valid: double quotes and plain numbers only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, with nothing before or after it.
+
+    As the only element of a list it can end neither the list nor bring a second
+    element, and as a field of an object it cannot open a new list.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT_JSON)["v"]
+    return F.coalesce((F.size(listed) == 1) & (F.get(listed, F.lit(0)).isNull() | field.isNotNull()), F.lit(False))
+
+
+def array_field(text: Column, name: str) -> Column:
+    """Elements of the array under ``name`` in a JSON object, each as text; null if it is anything but an array."""
+    return F.from_json(text, f"{name} array<string>", STRICT_JSON)[name]
+
+
 def json_array(text: Column) -> Column:
     """Elements of a JSON array held as text, each as text; null unless ``text`` is an array."""
     return F.from_json(text, "array<string>")
@@ -57,7 +77,8 @@ def json_array(text: Column) -> Column:
 def extract_fields(lines: DataFrame, fields=DOCUMENT_FIELDS) -> DataFrame:
     """Named top-level fields of each line as text; invalid JSON or a non-object gives nulls."""
     keep = [c for c in lines.columns if c != "value"]
-    out = lines.select(*keep, F.json_tuple("value", *[k for k, _ in fields]))
+    valid = F.when(is_json(F.col("value")), F.col("value"))
+    out = lines.select(*keep, F.json_tuple(valid, *[k for k, _ in fields]))
     return out.select(*keep, *[F.col(f"c{i}").alias(name) for i, (_, name) in enumerate(fields)])
 
 
@@ -68,12 +89,23 @@ def explode_array(df: DataFrame, column: str, pos_name: str, value_name: str) ->
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias(pos_name), value_name)
 
 
+def document_layers(lines: DataFrame) -> DataFrame:
+    """One row per element of each valid document's ``layers`` array: ``layer_pos`` from 1 and its JSON text."""
+    keep = [c for c in lines.columns if c != "value"]
+    layers = F.when(is_json(F.col("value")), array_field(F.col("value"), "layers"))
+    exploded = lines.select(*keep, F.posexplode(layers).alias("_pos", "element"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("layer_pos"), "element")
+
+
 def layer_rows(lines: DataFrame) -> DataFrame:
     """One row per layer of each document: ``layer_pos`` and its ``features`` list as JSON text."""
-    fields = extract_fields(lines, (("layers", "layers"),))
-    layers = explode_array(fields, "layers", "layer_pos", "element")
+    layers = document_layers(lines)
     keep = [c for c in layers.columns if c != "element"]
-    return layers.select(*keep, F.json_tuple("element", "features").alias("features"))
+    texts = layers.select("*", F.json_tuple("element", "features").alias("features"))
+    # A string that holds a list is no list. As JSON text it has quotation marks.
+    quoted = F.regexp_replace(F.to_json(F.array("features")), r"^\[|\]$", "")
+    is_string = F.col("features").startswith("[") & array_field(F.col("element"), "features").isNull()
+    return texts.select(*keep, F.when(is_string, quoted).otherwise(F.col("features")).alias("features"))
 
 
 def polygon_rows(layers: DataFrame) -> DataFrame:
@@ -97,14 +129,15 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     ``no_layers`` (not an object with a ``layers`` array) or ``no_features`` (no
     layer has a non-empty ``features`` array).
     """
-    layers = json_array(F.get_json_object("value", "$.layers"))
+    valid = is_json(F.col("value"))
+    layers = F.when(valid, array_field(F.col("value"), "layers"))
     feature_counts = F.transform(
-        layers, lambda l: F.coalesce(F.size(json_array(F.get_json_object(l, "$.features"))), F.lit(0))
+        layers, lambda l: F.coalesce(F.size(array_field(l, "features")), F.lit(0))
     )
     n_features = F.aggregate(feature_counts, F.lit(0), lambda acc, n: acc + F.greatest(n, F.lit(0)))
     reason = (
         F.when(F.trim(F.regexp_replace("value", r"\s", " ")) == "", F.lit("empty"))
-        .when(F.try_parse_json("value").isNull(), F.lit("invalid_json"))
+        .when(~valid, F.lit("invalid_json"))
         .when(layers.isNull(), F.lit("no_layers"))
         .when(n_features == 0, F.lit("no_features"))
     )
@@ -116,5 +149,10 @@ def epoch_ms_to_timestamp(col: Column) -> Column:
     return F.timestamp_millis(col.try_cast("bigint"))
 
 
+def utc_date(epoch_ms: Column) -> Column:
+    """The UTC date of epoch milliseconds, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(epoch_ms.try_cast("bigint") / 86_400_000).cast("int"))
+
+
 def normalized_event_type(col: Column) -> Column:
-    return F.upper(F.trim(col))
+    return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))

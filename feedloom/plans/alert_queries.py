@@ -36,8 +36,7 @@ def extract_json_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_json_array(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of each staging line's ``layers`` array."""
-    fields = A.extract_fields(staged(spark, folder)).select("source_file", "layers")
-    return A.explode_array(fields, "layers", "layer_pos", "element")
+    return A.document_layers(staged(spark, folder).select("source_file", "value"))
 
 
 def alert_layers_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +67,7 @@ def alert_counts_by_client_day(spark: SparkSession, folder: str) -> DataFrame:
     p = source_polygons(spark, folder).where(F.col("CLIENT_ID").isNotNull() & F.col("ISSUE_DATE_TIME").isNotNull())
     rows = p.select(
         F.col("CLIENT_ID").try_cast("bigint").alias("client_id"),
-        F.to_date(A.epoch_ms_to_timestamp(F.col("ISSUE_DATE_TIME"))).alias("day"),
+        A.utc_date(F.col("ISSUE_DATE_TIME")).alias("day"),
         A.normalized_event_type(F.col("EVENT_TYPE")).alias("event_type"),
         "ALERT_ID",
         "OBJECTID",
@@ -115,7 +114,7 @@ def alert_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     rows = p.select(
         "source_file",
         F.col("OBJECTID").try_cast("bigint").alias("object_id"),
-        F.to_date(A.epoch_ms_to_timestamp(F.col("ISSUE_DATE_TIME"))).alias("issue_day"),
+        A.utc_date(F.col("ISSUE_DATE_TIME")).alias("issue_day"),
         landing.alias("landing_day"),
     ).where(F.col("landing_day") > F.col("issue_day"))
     per = rows.groupBy("source_file", "object_id").agg(
@@ -144,15 +143,14 @@ def alert_overlapping_alerts(spark: SparkSession, folder: str, bucket_ms: int =
         F.max(F.col("END_DATE_TIME").try_cast("bigint")).alias("end"),
         F.max(F.col("CLIENT_ID").try_cast("bigint")).alias("client_id"),
     ).where(F.col("start").isNotNull() & F.col("end").isNotNull() & F.col("client_id").isNotNull())
-    per_alert = per_alert.where(F.col("start") < F.col("end"))
+    first = F.floor(F.col("start") / bucket_ms)
+    last = F.greatest(first, F.floor((F.col("end") - 1) / bucket_ms))
     buckets = per_alert.select(
         "client_id",
         F.col("ALERT_ID").alias("alert"),
         "start",
         "end",
-        F.explode(F.sequence(F.floor(F.col("start") / bucket_ms), F.floor((F.col("end") - 1) / bucket_ms))).alias(
-            "bucket"
-        ),
+        F.explode(F.sequence(first, last)).alias("bucket"),
     )
     a = buckets.alias("a")
     b = buckets.alias("b")
@@ -205,6 +203,7 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
 def upsert_latest(spark: SparkSession, candidates: DataFrame, table: str) -> None:
     """Upsert polygon versions into a latest-version table; an older version never replaces a newer one."""
     merged = candidates.select(*LATEST_COLUMNS)
+    S.finish_swap(spark, table)
     if S.path_exists(spark, table):
         merged = spark.read.parquet(table).select(*LATEST_COLUMNS).unionByName(merged)
     S.swap_in(latest_versions(merged), table)
@@ -213,13 +212,11 @@ def upsert_latest(spark: SparkSession, candidates: DataFrame, table: str) -> Non
 def alert_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Latest issued version of every alert polygon, kept in an upserted table.
 
-    The month is upserted twice into a fresh table; the second run changes
-    nothing, which is the rerun guarantee of the upsert.
+    Another upsert of the same month would change nothing.
     """
     table = fresh_dir(spark, "alert-latest")
     candidates = latest_candidates(source_polygons(spark, folder))
     upsert_latest(spark, candidates, table)
-    upsert_latest(spark, candidates, table)
     return spark.read.parquet(table).select(
         "alert_id", "polygon_number", "sequence_number", "object_id", "client_id", "event_type", "rings"
     )

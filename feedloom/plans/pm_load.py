@@ -9,6 +9,7 @@ parsing the XML again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from feedloom.sources import lookups as L
 from feedloom.sources.files import scan_whole_files
 
 OUTPUTS = ("current", "previous")
+
+#: Families that outputs have places for unless others are named.
 FAMILIES = (CELL_FAMILY, "UMTSCELL")
 
 
@@ -72,23 +75,8 @@ def lookups_of(inputs: PmInputs, with_schemas: bool = True) -> L.PmLookups:
     )
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core files to parse when the scan yields fewer partitions than cores.
-
-    Parsing dominates the load, and a table of large text cells may sit in one
-    row group. Large inputs already scan into many partitions and pass through
-    unchanged, so no shuffle is added at scale.
-    """
-    if files.isStreaming:
-        return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "source_file")
-    return files
-
-
 def documents(inputs: PmInputs, lookups: L.PmLookups) -> DataFrame:
-    return M.pm_documents(spread_files(inputs.files), lookups)
+    return M.pm_documents(inputs.files, lookups)
 
 
 def all_counters(lookups: L.PmLookups) -> list[str]:
@@ -165,10 +153,10 @@ class DailyOutputs:
     quarantine: str
 
     @staticmethod
-    def under(root: str) -> "DailyOutputs":
+    def under(root: str, families: Iterable[str] = FAMILIES) -> "DailyOutputs":
         return DailyOutputs(
-            current={f: f"{root}/current/{f.lower()}" for f in FAMILIES},
-            previous={f: f"{root}/previous/{f.lower()}" for f in FAMILIES},
+            current={f: f"{root}/current/{f.lower()}" for f in families},
+            previous={f: f"{root}/previous/{f.lower()}" for f in families},
             quarantine=f"{root}/quarantine",
         )
 
@@ -185,6 +173,7 @@ def run_daily_load(
 ) -> dict[str, str]:
     """Run the daily load and write its datasets; returns what happened to each path.
 
+    * every family of the group lookup must have a declared schema and a path for each day;
     * every allowed counter must be a column of its family's declared schema;
     * broken files are listed with their reason in the quarantine output and the
       remaining files load;
@@ -195,6 +184,10 @@ def run_daily_load(
     """
     lookups = lookups_of(inputs)
     lookups.check_allowed_in_schema()
+    families = sorted(set(lookups.families.values()))
+    for family in families:
+        if not (family in lookups.schemas and family in outputs.current and family in outputs.previous):
+            raise ValueError(f"family {family} of the group lookup has no schema or no output path")
     docs = documents(inputs, lookups)
     merged = load_and_quarantine(docs, lookups, cur_day, prev_day).checkpoint(eager=True)
     status: dict[str, str] = {}
@@ -205,8 +198,8 @@ def run_daily_load(
         for r in merged.where(F.col("reason").isNull()).select("output", "family").distinct().collect()
     }
     for output in OUTPUTS:
-        for family in FAMILIES:
-            if (output, family) not in present or family not in lookups.schemas:
+        for family in families:
+            if (output, family) not in present:
                 continue
             rows = family_rows(merged.where(F.col("output") == output), lookups, family)
             path = outputs.path(output, family)
@@ -218,7 +211,7 @@ def read_daily_outputs(spark: SparkSession, outputs: DailyOutputs, lookups: L.Pm
     """Read the written datasets back as ``output, family, key..., counters`` rows."""
     frames = []
     for output in OUTPUTS:
-        for family in FAMILIES:
+        for family in sorted(outputs.current):
             path = outputs.path(output, family)
             if not S.path_exists(spark, path):
                 continue

@@ -153,9 +153,10 @@ def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 def pm_daily_load(spark: SparkSession, folder: str, cur_day: str = CUR_DAY, prev_day: str = PREV_DAY) -> DataFrame:
     """Run the daily load into a fresh folder and read its datasets back."""
     inputs = P.inputs_from_tables(spark, folder)
-    outputs = P.DailyOutputs.under(fresh_dir(spark, "pm-daily-load"))
+    lookups = P.lookups_of(inputs)
+    outputs = P.DailyOutputs.under(fresh_dir(spark, "pm-daily-load"), lookups.schemas)
     P.run_daily_load(inputs, cur_day, prev_day, outputs)
-    return P.read_daily_outputs(spark, outputs, P.lookups_of(inputs))
+    return P.read_daily_outputs(spark, outputs, lookups)
 
 
 def upsert_master(spark: SparkSession, folder: str, family: str) -> DataFrame:

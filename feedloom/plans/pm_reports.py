@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,10 +135,10 @@ def pm_counter_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of every declared counter's per-period values."""
     lookups, wide = _wide(spark, folder)
     frames = []
-    for family in P.FAMILIES:
+    for family in sorted(lookups.schemas):
         rows = P.family_rows(wide, lookups, family)
         frames.append(long_counters(rows, [], lookups.counters_of(family)).withColumn("family", F.lit(family)))
-    vals = frames[0].unionByName(frames[1])
+    vals = reduce(DataFrame.unionByName, frames)
     q = F.percentile_approx("value", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     agg = vals.groupBy("family", "counter").agg(F.count("*").alias("n"), q.alias("q"))
     return agg.select(
@@ -166,7 +168,7 @@ def pm_late_data_revisions(spark: SparkSession, folder: str, cutoff: str = "2026
     _, lookups, docs = _prepared(spark, folder)
     counters = lookups.counters_of(CELL_FAMILY)
     keyed = M.keyed_objects(M.usable_documents(docs)).where(F.col("family") == CELL_FAMILY)
-    on_time = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
+    on_time = F.col("landed_at") < F.to_timestamp(F.lit(f"{cutoff}+00:00"))
     vals = M.with_exact_values(keyed, lookups.output_counters()).select(
         "begintime",
         *CELL_KEY,

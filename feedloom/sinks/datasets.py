@@ -70,13 +70,26 @@ def write_dataset_once(df: DataFrame, path: str, resume: bool) -> str:
     return "written"
 
 
+def finish_swap(spark: SparkSession, target: str) -> None:
+    """Give ``target`` the new output of a swap that stopped after moving the old one aside."""
+    if path_exists(spark, target):
+        return
+    fs, pattern = _fs(spark, f"{target.rstrip('/')}.replaced-*")
+    moved = sorted(fs.globStatus(pattern) or [], key=lambda s: s.getModificationTime(), reverse=True)
+    for status in moved:
+        staging = status.getPath().toString().replace(".replaced-", ".next-")
+        if dataset_complete(spark, staging):
+            return rename(spark, staging, target)
+
+
 def swap_in(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Write ``df`` beside ``target`` and move it into place only once it is complete.
 
     An existing ``target`` is moved aside (kept, never deleted) just before the
-    new output takes its name, so readers see either the old or the new output,
-    and a stopped write never leaves a partial one at ``target``. Returns the
-    path the old output was moved to, or ``''`` if there was none.
+    new output takes its name, so a stopped write never leaves a partial one at
+    ``target``. A run that stops between the two moves leaves no ``target``;
+    ``finish_swap`` makes up for it and must come before ``target`` is read to be
+    replaced. Returns the path the old output was moved to, or ``''`` if there was none.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
@@ -88,6 +101,7 @@ def swap_in(df: DataFrame, target: str, fmt: str = "parquet") -> str:
         writer.format(fmt).save(staging)
     if not dataset_complete(spark, staging):
         raise OSError(f"new output at {staging} is incomplete; {target} left unchanged")
+    finish_swap(spark, target)
     moved = ""
     if path_exists(spark, target):
         moved = f"{target.rstrip('/')}.replaced-{token}"

@@ -109,9 +109,7 @@ def current_rows(spark: SparkSession, out_root: str, lookups: L.PmLookups) -> Da
         F.max_by(F.struct(*counters), "batch_id").alias("c")
     ).select(*key, "c.*")
     frames = []
-    for family in P.FAMILIES:
-        if family not in lookups.schemas:
-            continue
+    for family in sorted(lookups.schemas):
         fam_rows = latest.where(F.col("family") == family)
         frames.append(P.as_counter_map(fam_rows, family, lookups))
     out = frames[0]
