@@ -56,7 +56,13 @@ PART_ROWS = 10_000
 #: Cells in which sets at the limit of linking are expected to agree.
 AGREEING_CELLS = 16
 
-_SKETCH = "doc_id long, n_shingles long, digest binary, keys array<long>"
+#: Fields of the parity sketch, 64 bits each.
+PARITY = ("a", "b", "c", "d")
+
+_SKETCH = (
+    f"doc_id long, n_shingles long, digest binary, parity struct<{', '.join(f'{f}: long' for f in PARITY)}>, "
+    "keys array<long>"
+)
 
 
 def window_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -111,8 +117,26 @@ def sketch_keys(windows: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def parity_bits(windows: np.ndarray) -> np.ndarray:
+    """One bit for each of 256 hash remainders: whether an odd number of windows has it."""
+    odd = np.bincount((windows & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_link(a: Column, b: Column) -> Column:
+    """Whether two documents can link by their ``n_shingles`` and ``parity``; true where these are null.
+
+    Each window that only one of two sets has changes one bit, so the bits that differ
+    are never more than such windows, and of these linked sets have few for their size.
+    """
+    differing = sum(F.bit_count(a["parity"][f].bitwiseXOR(b["parity"][f])) for f in PARITY)
+    sizes = a["n_shingles"], b["n_shingles"]
+    similar = 100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)
+    return F.coalesce(similar & ((100 + PERCENT) * differing <= (100 - PERCENT) * (sizes[0] + sizes[1])), F.lit(True))
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, keys`` for each row of ``docs(doc_id, text)``; equal sets have equal digests.
+    """``doc_id, n_shingles, digest, parity, keys`` for each row of ``docs(doc_id, text)``; equal sets have equal digests.
 
     Of equal sets only the first that a task meets has keys.
     """
@@ -120,24 +144,27 @@ def sketches(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[bytes] = set()
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, parities, keys = [], [], [], []
             for windows, named in zip(window_sets(batch.column(1)), batch.column(0).is_valid().to_pylist()):
                 sums = np.array([windows.sum(), W.mix(windows).sum(), len(windows)], np.uint64).tobytes()
                 sizes.append(len(windows))
                 digests.append(sums)
+                parities.append(parity_bits(windows))
                 keys.append(sketch_keys(windows if named and sums not in met else windows[:0]))
                 if named:
                     met.add(sums)
             edges = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.zeros(0, np.int64)
+            bits = np.array(parities, np.int64).reshape(-1, len(PARITY))
             yield pa.record_batch(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.StructArray.from_arrays([pa.array(bits[:, i]) for i in range(len(PARITY))], PARITY),
                     pa.ListArray.from_arrays(pa.array(edges), pa.array(values)),
                 ],
-                names=["doc_id", "n_shingles", "digest", "keys"],
+                names=["doc_id", "n_shingles", "digest", "parity", "keys"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, _SKETCH)
@@ -175,22 +202,28 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "key long, id long, centre long")
 
 
-def with_centres(shared: DataFrame) -> DataFrame:
-    """``id, other``: every document of ``shared(key, id, centre)`` with the smallest one of each of its keys."""
+def with_centres(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, other``: every document of ``shared(key, id, centre)`` with the smallest one of each of its keys.
+
+    Pairs that cannot link by their ``nodes(id, n_shingles, parity)`` are left out.
+    """
     first = shared.where(F.col("id") == F.col("centre")).select("key", "id").distinct()
     smallest = first.groupBy("key").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     across = first.join(smallest, "key").select("id", "other")
     within = shared.select("id", F.col("centre").alias("other"))
-    return within.union(across).where(F.col("id") != F.col("other")).distinct()
+    figures = lambda name: nodes.select(F.col("id").alias(name), F.struct("n_shingles", "parity").alias(f"{name}_set"))
+    pairs = within.union(across).where(F.col("id") != F.col("other")).distinct()
+    pairs = pairs.join(figures("id"), "id").join(figures("other"), "other")
+    return pairs.where(may_link(F.col("id_set"), F.col("other_set"))).select("id", "other")
 
 
 def across_groups(shared: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     """``id, other``: documents of ``shared(key, id)`` that have a key in common but no group yet.
 
-    ``nodes(id, component, n_shingles)`` tells the groups found so far. A key whose
+    ``nodes(id, component, n_shingles, parity)`` tells the groups found so far. A key whose
     documents are all in one group is done. The documents of any other key are shuffled,
     anew in each ``turn``, and each meets the ``NEIGHBOURS`` after it, which are all the
-    others if the key has no more. Sets too different in size to link are left out.
+    others if the key has no more. Pairs that cannot link by their figures are left out.
     """
     members = shared.select("key", "id").join(nodes, "id")
     split = members.groupBy("key").agg(
@@ -200,14 +233,13 @@ def across_groups(shared: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     following = (
         Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key", F.lit(turn)), "id").rowsBetween(1, NEIGHBOURS)
     )
-    fits = lambda o: (
-        (o["component"] != F.col("component"))
-        & (100 * F.least(o["n_shingles"], F.col("n_shingles")) >= PERCENT * F.greatest(o["n_shingles"], F.col("n_shingles")))
-    )
+    own = F.struct("id", "component", "n_shingles", "parity")
+    fits = lambda o: (o["component"] != F.col("component")) & may_link(o, F.col("own"))
     return (
         members.join(split.where("low < high").select("key", "n"), "key")
         .withColumn("part", part)
-        .withColumn("others", F.collect_list(F.struct("id", "component", "n_shingles")).over(following))
+        .withColumn("own", own)
+        .withColumn("others", F.collect_list("own").over(following))
         .select("id", F.explode(F.filter("others", fits)["id"]).alias("other"))
         .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
         .distinct()
@@ -266,14 +298,18 @@ def linked(a: Column, b: Column) -> Column:
     return F.arrow_udf(run, "boolean")(a, b)
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``src, dst``: those of ``pairs(id, other)`` that link by their ``sets(id, windows)``."""
+def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``src, dst``: those of ``pairs(id, other)`` whose whole window sets link, by the texts of ``docs(id, text)``."""
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("id", "other")).alias("id"))
+    sets = rows_with(docs, ids).select("id", packed_sets(F.col("text")).alias("windows")).checkpoint()
     others = sets.select(F.col("id").alias("other"), F.col("windows").alias("others"))
     return (
         pairs.join(sets, "id")
         .join(others, "other")
         .where(linked(F.col("windows"), F.col("others")))
         .select(F.col("id").alias("src"), F.col("other").alias("dst"))
+        .checkpoint()
     )
 
 
@@ -287,33 +323,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "window-sets")
-    sketches(docs).select("doc_id", "n_shingles", "digest").write.parquet(f"{path}/sizes")
-    sizes = spark.read.parquet(f"{path}/sizes")
-    keys = sketches(docs).select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    shared_keys(keys).write.parquet(f"{path}/keys")
+    sketches(docs).write.parquet(f"{path}/sketches")
+    sketched = spark.read.parquet(f"{path}/sketches")
+    shared_keys(sketched.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))).write.parquet(f"{path}/keys")
     shared = spark.read.parquet(f"{path}/keys")
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
-    sets = (
-        rows_with(named, with_centres(shared).select(F.explode(F.array("id", "other")).alias("id")))
-        .select("id", packed_sets(F.col("text")).alias("windows"))
+
+    with_set = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    single = lambda c: F.when(F.count("*") == 1, F.first(c)).alias(c)
+    nodes = (
+        with_set.select(F.col("doc_id").alias("id"), "n_shingles", "parity")
+        .join(shared.select("id"), "id", "left_semi")
+        .groupBy("id")
+        .agg(single("n_shingles"), single("parity"))
         .checkpoint()
     )
-    with_set = sizes.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     first = with_set.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
-    equal = with_set.join(first, "digest").select(F.col("doc_id").alias("src"), "dst")
-    components = connected_components(confirmed_links(with_centres(shared), sets).union(equal)).checkpoint()
+    equal = with_set.select("doc_id", "digest").join(first, "digest").select(F.col("doc_id").alias("src"), "dst")
+    found = confirmed_links(with_centres(shared, nodes), named).union(equal)
     for turn in count():
-        nodes = with_set.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n_shingles")).join(
-            components.withColumnRenamed("node", "id"), "id", "left"
-        )
-        nodes = nodes.select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
-        found = confirmed_links(across_groups(shared, nodes, turn), sets).checkpoint()
-        if found.isEmpty():
+        components = connected_components(found).checkpoint()
+        grouped = nodes.join(components.withColumnRenamed("node", "id"), "id", "left")
+        grouped = grouped.withColumn("component", F.coalesce("component", "id"))
+        links = confirmed_links(across_groups(shared, grouped, turn), named)
+        if links.isEmpty():
             break
-        known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        components = connected_components(found.union(known)).checkpoint()
+        found = links.union(components.select(F.col("node").alias("src"), F.col("component").alias("dst")))
     return (
-        sizes.select("doc_id", "n_shingles")
+        sketched.select("doc_id", "n_shingles")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked through in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -39,17 +39,16 @@ def _byte_codes() -> np.ndarray:
 
 
 _CODES = _byte_codes()
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_POWERS: list[np.ndarray] = []
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = max(SLICE_BYTES + 1, 1 << (n - 1).bit_length() if n else 1)
-    if size not in _POWERS:
-        _POWERS.clear()
-        up, down = np.full(size, _ODD, np.uint64), np.full(size, _INVERSE, np.uint64)
+def _powers(n: int) -> list[np.ndarray]:
+    """The first powers of the hash's factor and of its inverse, ``n`` at least."""
+    if not _POWERS or len(_POWERS[0]) < n:
+        up, down = np.full(max(SLICE_BYTES + 1, n), _ODD, np.uint64), np.full(max(SLICE_BYTES + 1, n), _INVERSE, np.uint64)
         up[0] = down[0] = 1
-        _POWERS[size] = (np.multiply.accumulate(up), np.multiply.accumulate(down))
-    return _POWERS[size]
+        _POWERS[:] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _POWERS
 
 
 @dataclass
