@@ -229,6 +229,9 @@ def across_groups(shared: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     split = members.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
     )
+    is_open = F.col("low") < F.col("high")
+    if turn:  # the first turn has compared all documents of the other keys
+        is_open &= F.col("n") > NEIGHBOURS + 1
     part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / PART_ROWS))
     following = (
         Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key", F.lit(turn)), "id").rowsBetween(1, NEIGHBOURS)
@@ -236,7 +239,7 @@ def across_groups(shared: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     own = F.struct("id", "component", "n_shingles", "parity")
     fits = lambda o: (o["component"] != F.col("component")) & may_link(o, F.col("own"))
     return (
-        members.join(split.where("low < high").select("key", "n"), "key")
+        members.join(split.where(is_open).select("key", "n"), "key")
         .withColumn("part", part)
         .withColumn("own", own)
         .withColumn("others", F.collect_list("own").over(following))
