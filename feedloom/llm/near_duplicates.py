@@ -24,12 +24,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm import words as W
@@ -65,6 +66,27 @@ _SKETCH = (
 )
 
 
+#: Settings while links are searched for. Every step ends in a written table or a checkpoint,
+#: so nothing reads its shuffle files again. Whole texts and sets need small batches.
+STEP_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_CONF`` for a while, then give the session its own settings back."""
+    before = {key: spark.conf.get(key) for key in STEP_CONF}
+    for key, value in STEP_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def window_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each text's set of window hashes, sorted. A text of one to four words has one for all of them."""
     for texts in W.slices(column):
@@ -324,6 +346,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing. Rows without a doc_id are not linked and have no component. Rows that share
     a doc_id are one document, linked by any of its texts. An empty table gives no rows.
     """
+    with step_settings(docs.sparkSession):
+        sketched, components = _sketches_and_components(docs)
+    # New frames, so that the settings above do not hold for what the caller runs.
+    return (
+        sketched.select("doc_id", "n_shingles")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    )
+
+
+def _sketches_and_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The written ``sketches`` of ``docs`` and, for each linked document, ``node, component``."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "window-sets")
     sketches(docs).write.parquet(f"{path}/sketches")
@@ -352,11 +386,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         found = links.union(components.select(F.col("node").alias("src"), F.col("component").alias("dst")))
-    return (
-        sketched.select("doc_id", "n_shingles")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    )
+    return sketched, components
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
