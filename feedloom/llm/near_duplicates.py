@@ -16,8 +16,14 @@ Equal sets link without a comparison, and each task joins just one of those it m
 Every other set that shares a cell is first compared with the cell's smallest doc_id,
 window by window, so a large group of near copies costs one comparison for each member
 and centre rather than one for each pair. Where that leaves a cell's sets in several
-groups, sets of different groups are compared with each other, in turns, until a turn
-finds no new link.
+groups, each set is compared with those near it in a random order, which are all the
+others of a cell that few share.
+
+Texts built on a common passage share cells whether they link or not. Those whose cells
+many texts share, and still in several groups, meet once more on single windows: the
+rarest ones of each set, as many as must hold one that linked sets share. The passage's
+windows are among these only where it makes up most of a text. Every pair that meets so
+and can link by its sizes is compared, so no link is left out.
 """
 
 from __future__ import annotations
@@ -25,8 +31,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
-from itertools import count
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +54,7 @@ SMALL_SET = 64
 BAND_RATIO = 1.5
 
 #: Documents that each one is compared with for a key whose documents are not all in one group.
+#: A key that more than these and one share is frequent.
 NEIGHBOURS = 32
 
 #: Rows of a frequent key that are shuffled together.
@@ -57,6 +63,12 @@ PART_ROWS = 10_000
 #: Cells in which sets at the limit of linking are expected to agree.
 AGREEING_CELLS = 16
 
+#: Counters of window frequencies. Windows that share one count as equally frequent.
+COUNTERS = 1 << 20
+
+#: Ratio of the largest to the smallest set of a size class, in which sets meet on their rarest windows.
+CLASS_RATIO = 1.04
+
 #: Fields of the parity sketch, 64 bits each.
 PARITY = ("a", "b", "c", "d")
 
@@ -239,29 +251,24 @@ def with_centres(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.where(may_link(F.col("id_set"), F.col("other_set"))).select("id", "other")
 
 
-def across_groups(shared: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+def across_groups(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """``id, other``: documents of ``shared(key, id)`` that have a key in common but no group yet.
 
     ``nodes(id, component, n_shingles, parity)`` tells the groups found so far. A key whose
     documents are all in one group is done. The documents of any other key are shuffled,
-    anew in each ``turn``, and each meets the ``NEIGHBOURS`` after it, which are all the
-    others if the key has no more. Pairs that cannot link by their figures are left out.
+    and each meets the ``NEIGHBOURS`` after it, which are all the others unless the key is
+    frequent. Pairs that cannot link by their figures are left out.
     """
     members = shared.select("key", "id").join(nodes, "id")
     split = members.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
     )
-    is_open = F.col("low") < F.col("high")
-    if turn:  # the first turn has compared all documents of the other keys
-        is_open &= F.col("n") > NEIGHBOURS + 1
-    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / PART_ROWS))
-    following = (
-        Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key", F.lit(turn)), "id").rowsBetween(1, NEIGHBOURS)
-    )
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART_ROWS))
+    following = Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key"), "id").rowsBetween(1, NEIGHBOURS)
     own = F.struct("id", "component", "n_shingles", "parity")
     fits = lambda o: (o["component"] != F.col("component")) & may_link(o, F.col("own"))
     return (
-        members.join(split.where(is_open).select("key", "n"), "key")
+        members.join(split.where("low < high").select("key", "n"), "key")
         .withColumn("part", part)
         .withColumn("own", own)
         .withColumn("others", F.collect_list("own").over(following))
@@ -299,6 +306,108 @@ def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(F.arrow_udf(listed, "boolean")(place()))
 
 
+def window_counts(docs: DataFrame) -> np.ndarray:
+    """How many sets of ``docs(id, text)`` have a window of each of the ``COUNTERS`` hash remainders."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            windows = [np.zeros(0, np.uint64), *window_sets(batch.column(0))]
+            remainders, n = np.unique(np.concatenate(windows) % np.uint64(COUNTERS), return_counts=True)
+            counts[remainders.astype(np.int64)] += n
+        (used,) = np.nonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+    rows = docs.select(F.col("text").cast("binary")).mapInArrow(run, "counter long, n long")
+    sums = rows.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(COUNTERS, np.int64)
+    table[np.asarray(sums["counter"])] = np.asarray(sums["n"])
+    return table
+
+
+def rarest_windows(docs: DataFrame) -> DataFrame:
+    """``id, size, windows`` for each row of ``docs(id, text)``: its set's size and rarest windows, rarest first.
+
+    They are as many as must hold one of the windows that the set shares with any it links with.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(window_counts(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, rarest = [], []
+            for windows in window_sets(batch.column(1)):
+                n = len(windows)
+                order = np.lexsort((windows, counts.value[(windows % np.uint64(COUNTERS)).astype(np.int64)]))
+                sizes.append(n)
+                rarest.append(windows[order[: n - -(-n * PERCENT // 100) + 1]].view(np.int64))
+            lists = pa.array(rarest, pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), lists], names=["id", "size", "windows"])
+
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "id long, size long, windows array<long>")
+
+
+def on_rarest_windows(shared: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, other``: all pairs in different groups that may link, of documents with a frequent key.
+
+    ``shared``, ``nodes`` and ``docs`` are as for ``across_groups`` and ``confirmed_links``.
+    Only keys whose documents are in several groups count.
+
+    Two sets meet on the first window that they share, rarest first. What comes before it
+    is not shared, so its place bounds how large the other set can be, and a set is only
+    joined with such sizes. Of each window's largest group, no two documents are joined.
+    """
+    members = shared.select("key", "id").join(nodes.select("id", "component"), "id")
+    frequent = (
+        members.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where((F.col("low") < F.col("high")) & (F.col("n") > NEIGHBOURS + 1))
+    )
+    groups = members.join(frequent.select("key"), "key").select("id", "component").distinct().checkpoint()
+    path = fresh_dir(docs.sparkSession, "rarest-windows")
+    (
+        rarest_windows(rows_with(docs, groups.select("id")))
+        .join(groups, "id")
+        .select("id", "component", "size", F.posexplode("windows").alias("place", "window"))
+        .write.parquet(path)
+    )
+    rows = docs.sparkSession.read.parquet(path)
+    largest = (
+        rows.groupBy("window", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("window")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    figures = nodes.select("id", F.struct("n_shingles", "parity").alias("figures"))
+    rows = rows.join(largest.select("window", "largest"), "window").join(figures, "id")
+
+    # Linked sets of a and b windows share PERCENT * (a + b) / (100 + PERCENT) or more.
+    left = F.col("size") - F.col("place")
+    reach = F.floor(((100 + PERCENT) * left - PERCENT * F.col("size")) / PERCENT)
+    least = F.ceil(F.col("size") * PERCENT / 100)
+    size_class = lambda size: F.floor(F.log(size) / math.log(CLASS_RATIO))
+    in_largest = F.col("component") == F.col("largest")
+    own = F.struct("id", "component", "size", left.alias("left"), "figures")
+    larger = (
+        rows.where(reach >= least)
+        .withColumn("class", F.explode(F.sequence(size_class(least), size_class(F.least("size", reach)))))
+        .withColumn("with_largest", F.explode(F.when(in_largest, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+        .select("window", "class", "with_largest", own.alias("a"))
+    )
+    smaller = rows.where(reach >= F.col("size")).select(
+        "window", size_class(F.col("size")).alias("class"), in_largest.alias("with_largest"), own.alias("b")
+    )
+    a, b = F.col("a"), F.col("b")
+    enough = (100 + PERCENT) * F.least(a["left"], b["left"]) >= PERCENT * (a["size"] + b["size"])
+    return (
+        larger.join(smaller, ["window", "class", "with_largest"])
+        .where((a["component"] != b["component"]) & (a["size"] >= b["size"]) & enough)
+        .where(may_link(a["figures"], b["figures"]))
+        .select(F.greatest(a["id"], b["id"]).alias("id"), F.least(a["id"], b["id"]).alias("other"))
+        .distinct()
+    )
+
+
 def packed_sets(text: Column) -> Column:
     """A text's window hashes as sorted 64-bit integers in one binary."""
 
@@ -378,14 +487,14 @@ def _sketches_and_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = with_set.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
     equal = with_set.select("doc_id", "digest").join(first, "digest").select(F.col("doc_id").alias("src"), "dst")
     found = confirmed_links(with_centres(shared, nodes), named).union(equal)
-    for turn in count():
-        components = connected_components(found).checkpoint()
+    components = connected_components(found).checkpoint()
+    for pairs in (across_groups, partial(on_rarest_windows, docs=named)):
         grouped = nodes.join(components.withColumnRenamed("node", "id"), "id", "left")
         grouped = grouped.withColumn("component", F.coalesce("component", "id"))
-        links = confirmed_links(across_groups(shared, grouped, turn), named)
-        if links.isEmpty():
-            break
-        found = links.union(components.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+        links = confirmed_links(pairs(shared, grouped), named)
+        if not links.isEmpty():
+            found = links.union(components.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+            components = connected_components(found).checkpoint()
     return sketched, components
 
 

@@ -54,6 +54,15 @@ def test_links_between_texts_that_all_share_a_passage(spark, save):
     assert found(Q.near_duplicate_documents(spark, save(rows))) == groups_by_all_pairs(rows)
 
 
+def test_links_among_many_short_texts_of_one_template(spark, save):
+    """The template is 60% of any two texts' windows; the pairs that also share the word after it have 78%."""
+    template = " ".join(f"t{k}" for k in range(10))
+    texts = [f"{template} p{i // 2 if i < 80 else i} own{i}" for i in range(3000)]
+    rows = [{"doc_id": i, "text": t, "source": None} for i, t in enumerate(texts)]
+    want = {i: (8, i - i % 2 if i < 80 else i) for i in range(3000)}
+    assert found(Q.near_duplicate_documents(spark, save(rows))) == want
+
+
 def test_equal_texts(spark, root, documents):
     groups = defaultdict(list)
     for r in documents:
