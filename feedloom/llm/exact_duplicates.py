@@ -7,8 +7,9 @@ more bytes, so a few of them reach the end of the longest text. Texts are compar
 their bytes alone, never by a digest.
 
 A round carries only what is left of texts that still share a group. One aggregation
-counts the groups and a join hands the counts back to the rows, so that a group of any
-size is spread over many tasks.
+counts the groups and a join hands the counts back to the rows. The counts are written
+before they are joined: adaptive execution can then split the join, so that a group of
+any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ ROW = "__row_no"
 _NO_ID = -(1 << 63)
 
 
-def _split_groups(rows: DataFrame, width: int) -> DataFrame:
+def _split_groups(rows: DataFrame, width: int, path: str) -> DataFrame:
     """Split each group of ``rows`` by its texts' next ``width`` bytes and decide the rows that are done.
 
+    The new groups of several rows are written to ``path``.
+
     A row that goes on has the bytes it has left in ``rest``, and its group's number.
     A decided row has none.
     """
@@ -46,15 +49,17 @@ def _split_groups(rows: DataFrame, width: int) -> DataFrame:
         F.max("doc_id").alias("keep_id"),
         F.max_by("row_no", order).alias("keep_no"),
     )
+    groups.where("group_size > 1").write.parquet(path)
+    groups = rows.sparkSession.read.parquet(path)
     goes_on = (F.col("group_size") > 1) & (F.octet_length("digits") == width)
-    return cut.join(groups, ["group_no", "digits"]).select(
+    return cut.join(groups, ["group_no", "digits"], "left").select(
         "row_no",
         "doc_id",
         F.col("next_no").alias("group_no"),
         F.when(goes_on, F.substring("rest", width + 1, 2**31 - 1)).alias("rest"),
-        "keep_id",
-        "group_size",
-        (F.col("row_no") == F.col("keep_no")).alias("kept"),
+        F.coalesce("keep_id", "doc_id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce(F.col("row_no") == F.col("keep_no"), F.lit(True)).alias("kept"),
     )
 
 
@@ -82,7 +87,7 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     width, done = FIRST_BYTES, []
     while not done or not rows.isEmpty():
         path = f"{work}/{len(done)}"
-        _split_groups(rows, width).write.parquet(path)
+        _split_groups(rows, width, f"{work}/groups-{len(done)}").write.parquet(path)
         split = spark.read.parquet(path)
         done.append(split.where(F.col("rest").isNull()).select("row_no", "doc_id", "keep_id", "group_size", "kept"))
         rows = split.where(F.col("rest").isNotNull()).select("row_no", "doc_id", "group_no", "rest")

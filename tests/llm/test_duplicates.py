@@ -5,6 +5,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from feedloom.llm import exact_duplicates, near_duplicates
 from feedloom.llm import queries as Q
 
@@ -73,6 +75,32 @@ def test_equal_texts(spark, root, documents):
     assert {tuple(r)[:5] for r in Q.equal_documents(spark, root).collect()} == want
 
 
+def test_a_large_group_of_equal_texts_is_spread_over_tasks(spark, tmp_path):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.files.openCostInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    text = F.when(F.col("id") % 2 == 0, F.lit("same text " * 4)).otherwise(F.concat(F.lit("own "), "id"))
+    docs = spark.range(0, 20_000, 1, 16).select(F.col("id").alias("row_no"), F.col("id").alias("doc_id"), text.alias("text"))
+    docs.write.parquet(f"{tmp_path}/docs")
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        rows = exact_duplicates.equal_texts(spark.read.parquet(f"{tmp_path}/docs"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # Each task has written a file of its own.
+    files = rows.where("group_size = 10000").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 10_000
+    assert max(r["count"] for r in files) < 5_000
+
+
 def test_one_of_each_repeated_row_stays(spark, repeated):
     docs = spark.read.parquet(f"{repeated}/documents.parquet")
     kept = exact_duplicates.drop_copies(docs)
