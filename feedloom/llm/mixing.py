@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.llm.rows import with_row_id
+
 #: Everything but space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,8 +47,8 @@ SCHEDULES = (Schedule(6.0, 4.0), Schedule(2.0, 2.0), Schedule(0.5, 1.5))
 TOTAL_SHARE = 1.5
 MOST_PASSES = 2
 
-#: Columns that number the rows of a mix and hold their training time while it is put in order.
-ROW = "__row_no"
+#: Columns that tell the rows of a mix apart and hold their training time while it is put in order.
+ROW = "__row_id"
 TIME = "__training_time"
 
 
@@ -110,7 +112,8 @@ def mix(
     to 1; ``taken`` is the sum of its words. A source's documents follow each other in
     an order drawn from their ids, and the one in which a target ends gives only the
     words still missing. A null source is a source of its own, null texts have no words
-    and documents without words are never taken. Repeated rows are mixed one by one.
+    and documents without words are never taken. Repeated rows are mixed one by one, texts
+    of any length count in full, and an empty table gives no rows.
     """
     # The table is narrow. Written once, it gives the ranges and running sums below the same rows.
     sized = docs.select(
@@ -121,7 +124,7 @@ def mix(
     ).checkpoint()
     # A large source spreads over many ranges; each range needs only the total of those before it.
     ranged = (
-        sized.repartitionByRange("source", "draw", "doc_id").withColumn("range", F.spark_partition_id()).checkpoint()
+        sized.repartitionByRange("source", "draw", "doc_id", "size").withColumn("range", F.spark_partition_id()).checkpoint()
     )
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
@@ -131,7 +134,7 @@ def mix(
         .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .select(F.col("source").alias("name"), F.col("range").alias("part"), "before", "source_size", "target", "slope")
     )
-    within = Window.partitionBy("range", "source").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("range", "source").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         ranged.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(ranges, (F.col("range") == F.col("part")) & F.col("source").eqNullSafe(F.col("name")))
@@ -160,10 +163,10 @@ def in_training_order(docs: DataFrame) -> DataFrame:
     """The documents of the mix, repeats included, with all their columns and sorted by training time.
 
     A reading that takes less than half of a document leaves it out and any other takes
-    it whole, so texts are never cut. Rows are told apart by their place in ``docs``,
-    which must come from files; a missing or repeated doc_id does no harm.
+    it whole, so texts are never cut. Rows are told apart by ``with_row_id``, for which
+    ``docs`` must be fit; a missing or repeated doc_id does no harm.
     """
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = with_row_id(docs, ROW)
     read = mix(rows.select(F.col(ROW).alias("doc_id"), "source", "text")).select(
         F.col("doc_id").alias(ROW), "size", F.explode("passes").alias("reading")
     )

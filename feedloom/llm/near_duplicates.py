@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm import words as W
+from feedloom.llm.rows import rows_with
 from feedloom.operators.graph import connected_components
 from feedloom.session import fresh_dir
 
@@ -278,34 +279,6 @@ def across_groups(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-#: Bits of the filter that spares most texts a shuffle, one for each remainder of a doc_id's hash.
-FILTER_BITS = 1 << 26
-
-
-def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs(id, ...)`` whose id is in ``ids(id)``, and perhaps a few others.
-
-    A bit filter of fixed size drops the other rows where they are read. What it lets
-    through by chance finds no partner in later joins.
-    """
-    place = lambda: F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    words = (
-        ids.select(place().alias("bit"))
-        .groupBy((F.col("bit") / 32).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits"))
-        .toArrow()
-    )
-    table = np.zeros(FILTER_BITS // 32, np.uint32)
-    table[np.asarray(words["word"])] = np.asarray(words["bits"]).astype(np.uint32)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def listed(bits: pa.Array) -> pa.Array:
-        bit = np.asarray(bits)
-        return pa.array((shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
-
-    return docs.where(F.arrow_udf(listed, "boolean")(place()))
-
-
 def window_counts(docs: DataFrame) -> np.ndarray:
     """How many sets of ``docs(id, text)`` have a window of each of the ``COUNTERS`` hash remainders."""
 

@@ -17,6 +17,7 @@ from feedloom.llm import (
     toxicity,
     url_filter,
 )
+from feedloom.llm.rows import with_row_id
 from feedloom.llm.tokens import default_vocabulary
 from feedloom.session import fresh_dir, table_path
 
@@ -119,10 +120,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def equal_documents(spark: SparkSession, root: str) -> DataFrame:
     """The row that stays for every document, the number of its copies and its text's SHA-256."""
-    docs = exact_duplicates.numbered(_table(spark, root, "documents"))
-    digests = docs.select("row_no", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    docs = with_row_id(_table(spark, root, "documents"), "row_id")
+    digests = docs.select("row_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
     return (
         exact_duplicates.equal_texts(docs)
-        .join(digests, "row_no")
+        .join(digests, "row_id")
         .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
     )

@@ -5,10 +5,13 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feedloom.llm import exact_duplicates, near_duplicates
+from feedloom.llm import exact_duplicates, mixing, near_duplicates
 from feedloom.llm import queries as Q
+from feedloom.llm.rows import with_row_id
 
 
 def window_set(text: str | None) -> frozenset:
@@ -86,12 +89,12 @@ def test_a_large_group_of_equal_texts_is_spread_over_tasks(spark, tmp_path):
     }
     before = {key: spark.conf.get(key) for key in small}
     text = F.when(F.col("id") % 2 == 0, F.lit("same text " * 4)).otherwise(F.concat(F.lit("own "), "id"))
-    docs = spark.range(0, 20_000, 1, 16).select(F.col("id").alias("row_no"), F.col("id").alias("doc_id"), text.alias("text"))
+    docs = spark.range(0, 20_000, 1, 16).select(F.col("id").alias("doc_id"), text.alias("text"))
     docs.write.parquet(f"{tmp_path}/docs")
     try:
         for key, value in small.items():
             spark.conf.set(key, value)
-        rows = exact_duplicates.equal_texts(spark.read.parquet(f"{tmp_path}/docs"))
+        rows = exact_duplicates.equal_texts(with_row_id(spark.read.parquet(f"{tmp_path}/docs"), "row_id"))
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
@@ -101,6 +104,44 @@ def test_a_large_group_of_equal_texts_is_spread_over_tasks(spark, tmp_path):
     assert max(r["count"] for r in files) < 5_000
 
 
+@pytest.fixture()
+def splits_that_change(spark, monkeypatch):
+    """From the second written table on, files are cut into other splits, as when executors come or go."""
+    few, many = {"maxPartitionBytes": "1g", "openCostInBytes": "4m"}, {"maxPartitionBytes": "2k", "openCostInBytes": "1k"}
+    names = [f"spark.sql.files.{k}" for k in few]
+    before = {name: spark.conf.get(name) for name in names}
+    written = []
+
+    def parquet(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        written.append(args)
+        for key, value in (many if len(written) % 2 else few).items():
+            spark.conf.set(f"spark.sql.files.{key}", value)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    yield written
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_no_row_is_lost_when_files_are_split_anew(spark, tmp_path, splits_that_change):
+    same = F.lit("a text that many rows have " * 20)
+    text = F.when(F.col("id") % 4 == 0, same).otherwise(F.concat(F.lit("own text "), F.col("id"), same))
+    spark.range(0, 4000, 1, 8).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("web").alias("source")).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    rows = Q.equal_documents(spark, str(tmp_path)).collect()
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tmp_path}/documents.parquet").collect()}
+    assert {r["doc_id"]: r["text_sha256"] for r in rows} == {d: hashlib.sha256(t.encode()).hexdigest() for d, t in texts.items()}
+    assert len(rows) == 4000 and sum(r["kept"] for r in rows) == 3001 and len(splits_that_change) > 3
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert exact_duplicates.drop_copies(docs).count() == 3001
+    mixed = mixing.in_training_order(docs)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+    assert mixed.select("doc_id").distinct().count() == 4000
+
+
 def test_one_of_each_repeated_row_stays(spark, repeated):
     docs = spark.read.parquet(f"{repeated}/documents.parquet")
     kept = exact_duplicates.drop_copies(docs)
