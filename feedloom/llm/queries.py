@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import (
     exact_duplicates,
+    fingerprints,
     licenses,
     mixing,
     near_duplicates,
     packing,
+    phrases,
     quality,
     token_counts,
     token_files,
     toxicity,
     url_filter,
+    whitening,
 )
 from feedloom.llm.rows import with_row_id
 from feedloom.llm.tokens import default_vocabulary
@@ -127,3 +130,18 @@ def equal_documents(spark: SparkSession, root: str) -> DataFrame:
         .join(digests, "row_id")
         .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
     )
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how like it is to an edited copy's and to the next document's."""
+    return fingerprints.edited_copies(_table(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the principal components of all of them."""
+    return whitening.whitened_components(_table(spark, root, "embeddings"))

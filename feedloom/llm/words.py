@@ -42,7 +42,7 @@ _CODES = _byte_codes()
 _POWERS: list[np.ndarray] = []
 
 
-def _powers(n: int) -> list[np.ndarray]:
+def powers(n: int) -> list[np.ndarray]:
     """The first powers of the hash's factor and of its inverse, ``n`` at least."""
     if not _POWERS or len(_POWERS[0]) < n:
         up, down = np.full(max(SLICE_BYTES + 1, n), _ODD, np.uint64), np.full(max(SLICE_BYTES + 1, n), _INVERSE, np.uint64)
@@ -72,8 +72,8 @@ class Words:
     first: np.ndarray
 
 
-def slices(column: pa.Array) -> Iterator[Texts]:
-    """Cut a column of texts into slices of bounded size; a null text is empty."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """Cut a column of texts into slices of about ``size`` bytes; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -84,13 +84,14 @@ def slices(column: pa.Array) -> Iterator[Texts]:
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(column):
-        to = max(at + 1, int(np.searchsorted(edges, edges[at] + SLICE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(edges, edges[at] + size, "right")) - 1)
         yield Texts(at, whole[edges[at] : edges[to]], edges[at : to + 1] - edges[at])
         at = to
 
 
-def find_words(texts: Texts) -> Words:
-    inside = ~_SPACE[texts.data]
+def find_words(texts: Texts, breaks: np.ndarray = _SPACE) -> Words:
+    """The runs of bytes that ``breaks``, one boolean for each byte value, does not name."""
+    inside = ~breaks[texts.data]
     before = np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
     after = np.zeros(len(inside), bool)
@@ -104,7 +105,7 @@ def find_words(texts: Texts) -> Words:
 
 def word_hashes(texts: Texts, words: Words) -> np.ndarray:
     """One hash for each word, from differences of a running polynomial over the bytes."""
-    up, down = _powers(len(texts.data) + 1)
+    up, down = powers(len(texts.data) + 1)
     running = np.zeros(len(texts.data) + 1, np.uint64)
     np.cumsum(_CODES[texts.data] * up[: len(texts.data)], out=running[1:])
     return mix((running[words.ends] - running[words.starts]) * down[words.starts])
