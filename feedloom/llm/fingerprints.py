@@ -165,8 +165,9 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ranges = rows.where("doc_id is not null").select("doc_id").repartitionByRange("doc_id").withColumn("range", F.spark_partition_id())
-    # One id for each shuffle partition.
+    # Ids are narrow and texts are not, so the number of ranges is given: Spark would merge ranges of ids alone.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.where("doc_id is not null").select("doc_id").repartitionByRange(n, "doc_id").withColumn("range", F.spark_partition_id())
     firsts = np.array(sorted(r[0] for r in ranges.groupBy("range").agg(F.min("doc_id")).collect()), np.int64)
     shared = spark.sparkContext.broadcast(firsts)
     n = max(1, len(firsts))
