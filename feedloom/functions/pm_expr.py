@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 #: The parts of a PM document (3GPP measCollecFile) that the loads read.
 #: Every leaf is a string so that parsing never fails on a value; values are
 #: validated and cast afterwards, where a bad one can be reported.
+PM_GROUPS_TYPE = (
+    "array<struct<_measInfoId: string, granPeriod: struct<_duration: string>, measTypes: string, "
+    "measValue: array<struct<_measObjLdn: string, measResults: string>>>>"
+)
 PM_READ_SCHEMA = (
     "fileHeader struct<measCollec: struct<_beginTime: string>>, "
-    "measData array<struct<measInfo: array<struct<"
-    "_measInfoId: string, measTypes: string, "
-    "measValue: array<struct<_measObjLdn: string, measResults: string>>>>>>, "
+    f"measData array<struct<measInfo: {PM_GROUPS_TYPE}>>, "
     "_corrupt_record string"
 )
 
@@ -63,6 +65,27 @@ def parse_pm_xml(content: Column) -> Column:
     return F.from_xml(delete_newlines(content), PM_READ_SCHEMA, PM_XML_OPTIONS)
 
 
+def is_one_document(content: Column) -> Column:
+    """Whether nothing but comments follows the root element and every element's name space is declared.
+
+    The parser stops at the end of the first root element and takes names as they are,
+    so it accepts what other XML tools refuse.
+    """
+    root = F.regexp_extract(content, r"<([^\s<>/?!][^\s<>/]*)", 1)
+    after = F.substring_index(content, "</", -1)
+    ended = F.regexp_extract(after, r"(?s)^([^\s<>]+)\s*>(?:\s++|<!--(?:(?!-->).)*+-->|<\?(?:(?!\?>).)*+\?>)*\z", 1) == root
+    # A second root of the same name closes once more.
+    once = F.length(content) - F.length(F.replace(content, F.concat(F.lit("</"), root))) <= F.length(root) + 2
+    prefixes = F.array_distinct(F.regexp_extract_all(content, F.lit(r"<([^\s<>/?!:]+):"), F.lit(1)))
+    declared = F.forall(prefixes, lambda p: content.contains(F.concat(F.lit("xmlns:"), p, F.lit("="))))
+    return (~content.contains("</") | (ended & once)) & declared
+
+
+def seconds_of_duration(text: Column) -> Column:
+    """The number of seconds in a duration written as ``PT<n>S``; null for any other."""
+    return F.regexp_extract(text, r"^PT([0-9]+)S\z", 1).try_cast("bigint")
+
+
 def normalize_begin_time(raw: Column) -> Column:
     """First ``T`` becomes a space; keep 19 characters. The UTC offset is dropped, not applied."""
     return F.substring(F.regexp_replace(raw, "^([^T]*)T", "$1 "), 1, 19)

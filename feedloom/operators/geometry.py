@@ -75,9 +75,13 @@ def polygon_shapes(polys: DataFrame) -> DataFrame:
     )
 
 
+def rings_area(rings: Column) -> Column:
+    """Absolute value of the summed signed ring areas (holes run the other way)."""
+    return F.abs(F.aggregate(F.transform(rings, ring_signed_area), F.lit(0.0), lambda acc, x: acc + x))
+
+
 def polygon_areas(polys: DataFrame) -> DataFrame:
-    """Per OBJECTID: absolute value of the summed signed ring areas (holes run the other way)."""
+    """Per OBJECTID: the area of its rings."""
     rows = _with_object(polys)
-    signed = F.aggregate(F.transform("r", ring_signed_area), F.lit(0.0), lambda acc, x: acc + x)
-    areas = rows.select("object_id", F.abs(signed).alias("area"))
+    areas = rows.select("object_id", rings_area(F.col("r")).alias("area"))
     return areas.groupBy("object_id").agg(F.any_value("area").alias("area"))

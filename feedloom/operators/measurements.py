@@ -63,8 +63,9 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
     """One row per file: header fields, nested groups, and the quarantine reason.
 
     Input columns: ``source_file``, ``content`` (and optionally ``landed_at``).
-    Output: ``source_file, landed_at, n_bytes, begin_raw, begintime, day, rnc_id,
-    groups, reason``; ``reason`` is null for a usable file.
+    Output: ``source_file, landed_at, n_bytes, begin_raw, begintime, day,
+    period_seconds, rnc_id, groups, reason``; ``period_seconds`` is the longest reporting
+    period of a group, and ``reason`` is null for a usable file.
     """
     has_landed = "landed_at" in files.columns
     # The generator keeps the parse in one place: without it Catalyst copies the
@@ -79,20 +80,20 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
                     ),
                     F.octet_length("content").alias("n_bytes"),
                     X.parse_pm_xml(F.col("content")).alias("doc"),
+                    X.is_one_document(X.delete_newlines(F.col("content"))).alias("one_document"),
                 )
             )
         )
     )
     groups = F.transform(
         F.flatten(F.transform(F.coalesce(F.col("doc.measData"), F.array()), lambda m: F.coalesce(
-            m["measInfo"], F.array().cast("array<struct<_measInfoId:string,measTypes:string,"
-                                          "measValue:array<struct<_measObjLdn:string,"
-                                          "measResults:string>>>>")
+            m["measInfo"], F.array().cast(X.PM_GROUPS_TYPE)
         ))),
         lambda g, i: F.struct(
             (i + 1).alias("group_pos"),
             g["_measInfoId"].alias("group_id_raw"),
             F.when(X.is_integer_text(g["_measInfoId"]), g["_measInfoId"].cast("int")).alias("group_id"),
+            X.seconds_of_duration(g["granPeriod"]["_duration"]).alias("seconds"),
             F.transform(X.split_list(g["measTypes"]), lambda t: F.concat(F.lit("C"), t)).alias("types"),
             F.coalesce(g["measValue"], F.array().cast(
                 "array<struct<_measObjLdn:string,measResults:string>>")).alias("values"),
@@ -102,10 +103,11 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
         "source_file",
         "landed_at",
         "n_bytes",
-        F.col("doc._corrupt_record").isNotNull().alias("corrupt"),
+        (F.col("doc._corrupt_record").isNotNull() | ~F.col("one_document")).alias("corrupt"),
         F.col("doc.fileHeader.measCollec._beginTime").alias("begin_raw"),
         groups.alias("groups"),
     )
+    staged = staged.withColumn("period_seconds", F.array_max(F.transform("groups", lambda g: g["seconds"])))
     with_family = F.transform(
         F.col("groups"),
         lambda g: g.withField("family", lookups.family_of(g["group_id"])),
@@ -213,6 +215,7 @@ def pm_documents(files: DataFrame, lookups: PmLookups) -> DataFrame:
         "begin_raw",
         begintime.alias("begintime"),
         F.substring(begintime, 1, 10).alias("day"),
+        "period_seconds",
         rnc_id.alias("rnc_id"),
         "groups",
         reason.alias("reason"),

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators import alerts as A
+from feedloom.operators import coverage as C
 from feedloom.operators import geometry as GEO
 from feedloom.operators import event_types as ET
+from feedloom.operators.storms import storm_events
+from feedloom.plans import polygon_archive as PA
 from feedloom.session import fresh_dir, table_path
 from feedloom.sinks import datasets as S
 
@@ -225,3 +228,25 @@ def alert_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 def alert_event_type_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted event types for polygons whose event type is missing or blank."""
     return ET.fill_event_types(source_polygons(spark, folder))
+
+
+def alert_storm_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Storms: alert polygons of all clients that meet in place and time, directly or through others."""
+    return storm_events(source_polygons(spark, folder))
+
+
+def alert_client_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and day, the box around the polygons active that day and the sum of their areas."""
+    return C.client_coverage(source_polygons(spark, folder))
+
+
+def alert_exposure_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, event type and cell of a 0.1-degree grid, the polygons and clients that cover its centre."""
+    return C.exposure_grid(source_polygons(spark, folder))
+
+
+def alert_polygon_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The month's alert polygons as typed rows without repeats, in a table partitioned by issue day."""
+    path = fresh_dir(spark, "polygon-archive")
+    PA.archive_polygons(source_polygons(spark, folder).select(*A.POLYGON_COLUMNS), f"{path}/polygons", f"{path}/quarantine")
+    return PA.read_archive(spark, f"{path}/polygons")

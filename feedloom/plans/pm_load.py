@@ -52,16 +52,23 @@ def inputs_from_tables(spark: SparkSession, folder: str) -> PmInputs:
 
 
 def inputs_from_files(
-    spark: SparkSession, input_dir: str, schema_path: str, group_lookup_path: str, counter_lookup_path: str
+    spark: SparkSession,
+    input_dir: str,
+    schema_path: str,
+    group_lookup_path: str,
+    counter_lookup_path: str,
+    relative: bool = False,
 ) -> PmInputs:
     """Read PM inputs as the job's run arguments name them: a folder of XML files,
-    an Avro schema file (or a folder of them, one per family) and two lookup files."""
+    an Avro schema file (or a folder of them, one per family) and two lookup files.
+
+    With ``relative`` rows name their file by its path below ``input_dir``."""
     schema_files = spark.read.text(schema_path, wholetext=True).select(
         F.get_json_object("value", "$.name").alias("name"), F.col("value").alias("schema_text")
     )
     schemas = schema_files.select(F.upper("name").alias("family"), "schema_text")
     return PmInputs(
-        files=scan_whole_files(spark, input_dir),
+        files=scan_whole_files(spark, input_dir, relative),
         group_lines=L.read_lines(spark, group_lookup_path),
         counter_lines=L.read_lines(spark, counter_lookup_path),
         schemas=schemas,

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from feedloom.functions.pm_expr import CELL_FAMILY
 from feedloom.operators import graph as G
 from feedloom.operators import measurements as M
+from feedloom.operators.gaps import gaps
+from feedloom.operators.profiles import hourly_profile
+from feedloom.operators.reconcile import differences
 from feedloom.plans import pm_load as P
 from feedloom.plans.pm_queries import _prepared, _wide
+from feedloom.session import fresh_dir, table_path
 
 CELL_KEY = ["rnc_id", "nodeb_id", "cell_id"]
 PAIR_KEY = ["begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid"]
@@ -234,3 +238,43 @@ def forecast_next_day(totals: DataFrame) -> DataFrame:
         slope.alias("trend_per_day"),
         F.greatest(pred, F.lit(0.0)).alias("forecast"),
     )
+
+
+def pm_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of time for which an RNC delivered no measurements, between its first and its last period."""
+    _, _, docs = _prepared(spark, folder, with_schemas=False)
+    # Local wall-clock time, in which every day has 24 hours.
+    start = F.when(
+        F.col("begintime").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.col("begintime").try_cast("timestamp_ntz")
+    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    covered = M.usable_documents(docs).select("rnc_id", F.timestamp_diff("SECOND", epoch, start).alias("start"), "period_seconds")
+    periods = covered.dropna().select("rnc_id", "start", (F.col("start") + F.col("period_seconds")).alias("end"))
+    written = lambda seconds: F.date_format(F.timestamp_add("SECOND", F.col(seconds), epoch), "yyyy-MM-dd HH:mm:ss")
+    return gaps(periods, "rnc_id").select(
+        "rnc_id",
+        written("gap_start").alias("gap_start"),
+        written("gap_end").alias("gap_end"),
+        (F.col("gap_end") - F.col("gap_start")).alias("seconds"),
+    )
+
+
+def pm_cell_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical HSPA counter values of each cell per hour of day, and the periods that lie far from them."""
+    lookups, hspa = _hspa(spark, folder)
+    return hourly_profile(hspa, CELL_KEY, lookups.counters_of(CELL_FAMILY))
+
+
+def pm_store_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys on which the stored wide tables and the PM files disagree."""
+    lookups, wide = _wide(spark, folder)
+    # Both families come from one parse of the files.
+    path = fresh_dir(spark, "reconcile")
+    wide.write.parquet(path)
+    wide = spark.read.parquet(path)
+    stores = {CELL_FAMILY: "hspa_store", "UMTSCELL": "umtscell_store"}
+    found = [
+        differences(spark.read.parquet(table_path(folder, store)), P.family_rows(wide, lookups, family), lookups.schemas[family])
+        for family, store in stores.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
