@@ -30,16 +30,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm import words as W
 from feedloom.llm.rows import rows_with
+from feedloom.llm.steps import step_settings
 from feedloom.operators.graph import connected_components
 from feedloom.session import fresh_dir
 
@@ -79,27 +79,6 @@ _SKETCH = (
 )
 
 
-#: Settings while links are searched for. Every step ends in a written table or a checkpoint,
-#: so nothing reads its shuffle files again. Whole texts and sets need small batches.
-STEP_CONF = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-}
-
-
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STEP_CONF`` for a while, then give the session its own settings back."""
-    before = {key: spark.conf.get(key) for key in STEP_CONF}
-    for key, value in STEP_CONF.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def window_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each text's set of window hashes, sorted. A text of one to four words has one for all of them."""
     for texts in W.slices(column):

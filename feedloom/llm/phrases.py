@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import words as W
 from feedloom.llm.rows import FILTER_BITS, bit_table, has_bit
+from feedloom.llm.steps import step_settings
 from feedloom.session import fresh_dir
 
 #: Most words of a phrase, and how often one has to occur.
@@ -44,7 +45,7 @@ FULL_SCORE = 1_000_000
 NO_LANGUAGE = "und"
 
 #: Texts are worked through in slices of this many bytes, fingerprints counted in lots of this many.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 LOT = 1 << 21
 
 
@@ -224,7 +225,8 @@ def collocations(docs: DataFrame) -> DataFrame:
     without frequent phrases gives no rows.
     """
     path = fresh_dir(docs.sparkSession, "phrases")
-    phrase_counts(docs).write.parquet(path)
+    with step_settings(docs.sparkSession):
+        phrase_counts(docs).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
     words = F.split("phrase", " ")
     candidates = counts.where("n_words > 1").select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
