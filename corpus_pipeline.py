@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm import exact_duplicates, mixing, near_duplicates, packing, quality
 from feedloom.llm.queries import SEQUENCE_END_ID
+from feedloom.llm.steps import step_settings
 from feedloom.llm.tokens import default_vocabulary
 from feedloom.session import fresh_dir, table_path
 
@@ -54,8 +55,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir`` and return the packed pieces."""
     work = fresh_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{work}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with step_settings(spark):
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{work}/{number}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
