@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +151,13 @@ def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[value] for value in _edit(held, first)], schema=schema)
 
 
+def _smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest doc_id of a task's rows, if it has any."""
+    found = [pc.min(batch.column(0)) for batch in batches if len(batch)]
+    if found:
+        yield pa.record_batch([pa.array([min(v.as_py() for v in found)], pa.int64())], names=["doc_id"])
+
+
 def edited_copies(docs: DataFrame) -> DataFrame:
     """How far fingerprints tell an edited copy of each row of ``docs(doc_id, text)`` from another text.
 
@@ -165,10 +173,10 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    # Ids are narrow and texts are not, so the number of ranges is given: Spark would merge ranges of ids alone.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.where("doc_id is not null").select("doc_id").repartitionByRange(n, "doc_id").withColumn("range", F.spark_partition_id())
-    firsts = np.array(sorted(r[0] for r in ranges.groupBy("range").agg(F.min("doc_id")).collect()), np.int64)
+    # As many ranges as the table is read in. Left alone, Spark would merge them by the size of the ids, not the texts.
+    n = rows.rdd.getNumPartitions()
+    ids = rows.where("doc_id is not null").select("doc_id").repartitionByRange(n, "doc_id")
+    firsts = np.sort(np.asarray(ids.mapInArrow(_smallest, "doc_id long").toArrow()["doc_id"], np.int64))
     shared = spark.sparkContext.broadcast(firsts)
     n = max(1, len(firsts))
 
