@@ -57,7 +57,7 @@ CELL_FAMILY = "HSPA"
 
 def delete_newlines(col: Column) -> Column:
     """Remove every line feed, as the loads do before parsing a file."""
-    return F.regexp_replace(col, "\n", "")
+    return F.replace(col, F.lit("\n"), F.lit(""))
 
 
 def parse_pm_xml(content: Column) -> Column:

@@ -296,15 +296,34 @@ def with_neighbor_key(objects: DataFrame) -> DataFrame:
     ).withColumn("dest_cellid", X.first_digits_after(F.col("ldn"), X.DEST_CELL_MARKER))
 
 
-def keyed_objects(docs: DataFrame) -> DataFrame:
+def keyed_objects(docs: DataFrame, days: tuple[str, ...] | None = None, with_broken: bool = False) -> DataFrame:
     """Measured objects of mapped groups in usable files, with their full family key.
 
     ``HSPA`` rows carry null ``dest_rnc``, ``dest_cellid`` and ``key_file``; every
     other family is keyed by the neighbour pair and the file path as well.
-    ``tokens`` is the object's value list split by position.
+    ``tokens`` is the object's value list split by position. With ``days`` only files of
+    those days count.
+
+    With ``with_broken`` every broken file adds one row without an object: its ``reason``
+    and its path as ``key_file``. Files and markers come from the same two explodes, so
+    that a job that needs both parses each file once.
     """
-    groups = explode_groups(usable_documents(docs)).where(F.col("family").isNotNull())
-    objects = with_pairs(explode_objects(groups))
+    loaded = F.col("reason").isNull()
+    if days is not None:
+        loaded = loaded & F.col("day").isin(*days)
+    groups = docs.select(
+        "source_file",
+        "landed_at",
+        "begintime",
+        "day",
+        "rnc_id",
+        "reason",
+        F.inline_outer(F.when(loaded, F.filter("groups", lambda g: g["family"].isNotNull()))),
+    )
+    keep = [c for c in groups.columns if c not in ("objects", "values")]
+    objects = groups.select(*keep, F.inline_outer("objects"))
+    has_object = F.col("object_pos").isNotNull()
+    objects = objects.where(has_object | F.col("reason").isNotNull() if with_broken else has_object)
     objects = with_neighbor_key(with_cell_key(objects))
     pair_family = F.col("family") != F.lit(X.CELL_FAMILY)
     return objects.select(
@@ -318,7 +337,8 @@ def keyed_objects(docs: DataFrame) -> DataFrame:
         "cell_id",
         F.when(pair_family, F.col("dest_rnc")).alias("dest_rnc"),
         F.when(pair_family, F.col("dest_cellid")).alias("dest_cellid"),
-        F.when(pair_family, F.col("source_file")).alias("key_file"),
+        F.when(pair_family | F.col("reason").isNotNull(), F.col("source_file")).alias("key_file"),
+        "reason",
         "group_pos",
         "object_pos",
         "ldn",
@@ -390,34 +410,44 @@ def counter_values(all_counters: list[str], wanted: list[str]) -> list[Column]:
 MERGE_KEY = ["family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file"]
 
 
-def wide_rows(keyed: DataFrame, counters: list[str]) -> DataFrame:
+def _last_held(rows: Column, n: int) -> Column:
+    """From rows of ``(place, values)`` in order, the last non-null value at each of ``n`` positions."""
+    folded = F.aggregate(
+        rows,
+        F.array_repeat(F.lit(None).cast("double"), n),
+        lambda acc, row: F.zip_with(row["values"], acc, lambda new, old: F.coalesce(new, old)),
+    )
+    return F.when(F.size(rows) == 1, F.element_at(rows, 1)["values"]).otherwise(folded)
+
+
+def wide_rows(keyed: DataFrame, all_counters: list[str], counters: list[str] | None = None) -> DataFrame:
     """One row per family and key, one double column per counter: the last non-null value wins.
 
     "Last" orders by ``source_file, group_pos, object_pos`` (and token position
     inside an object), so repeated counters are overwritten, never summed, and a
     later null never erases a value. Objects with no allowed value still yield
-    their key. This is the loads' only shuffle; partial aggregation runs before it.
+    their key. ``all_counters`` is the order in which positions were resolved,
+    ``counters`` those wanted (all by default). ``reason`` of broken files stays.
+
+    An object's values travel as one array beside one copy of its path. Of objects
+    with values for the same counters only the last one can matter, so they are reduced
+    to it before the shuffle. A key then meets in one task with at most one row for each
+    set of counters that its objects held, however often its files were delivered.
     """
-    ordering = F.struct("source_file", "group_pos", "object_pos")
-    values = with_exact_values(keyed, counters).select(
-        F.col("family"),
-        "begintime",
-        "rnc_id",
-        "nodeb_id",
-        "cell_id",
-        "dest_rnc",
-        "dest_cellid",
-        F.col("key_file").alias("source_file_key"),
-        ordering.alias("ord"),
-        *counter_values(counters, counters),
+    counters = all_counters if counters is None else counters
+    keys = [*MERGE_KEY, "reason"]
+    objects = with_exact_values(keyed, all_counters).select(
+        *MERGE_KEY[:-1],
+        F.col("key_file").alias("source_file"),
+        "reason",
+        F.struct(F.col("source_file").alias("path"), "group_pos", "object_pos").alias("place"),
+        F.array(*counter_values(all_counters, counters)).cast("array<double>").alias("values"),
     )
-    keys = ["family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "source_file_key"]
-    if counters:
-        aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c) for c in counters]
-        grouped = values.groupBy(*keys).agg(*aggs)
-    else:
-        grouped = values.select(*keys).distinct()
-    return grouped.withColumnRenamed("source_file_key", "source_file")
+    held = F.transform("values", lambda v: v.isNotNull())
+    last = objects.groupBy(*keys, held.alias("held")).agg(F.max(F.struct("place", "values")).alias("last"))
+    merged = last.groupBy(*keys).agg(F.array_sort(F.collect_list("last")).alias("rows"))
+    merged = merged.select(*keys, _last_held(F.col("rows"), len(counters)).alias("values"))
+    return merged.select(*keys, *[F.get("values", F.lit(k)).alias(c) for k, c in enumerate(counters)])
 
 
 def counters_map(counters: list[str]) -> Column:
@@ -529,29 +559,20 @@ def merged_fragments(docs: DataFrame) -> DataFrame:
     """Per family and key, all allowed (counter, value) pairs in file, group, object, token order.
 
     Repeats and nulls are kept and nothing is summed; a key with no allowed pair
-    has an empty list.
+    has an empty list. Each object travels as one row with its pairs in token order.
     """
-    keyed = keyed_objects(docs).withColumnRenamed("source_file", "file_path")
-    per_object = keyed.select(
+    per_object = keyed_objects(docs).select(
         *MERGE_KEY[:-1],
         F.col("key_file").alias("source_file"),
-        F.transform(
-            allowed_pairs_of(F.col("types"), F.col("allowed"), F.col("tokens")),
-            lambda p: F.struct(
-                F.col("file_path").alias("f"),
-                F.col("group_pos").alias("g"),
-                F.col("object_pos").alias("o"),
-                p["token_pos"].alias("t"),
-                p["counter"].alias("counter"),
-                X.counter_value(p["token"]).alias("value"),
-            ),
-        ).alias("fragment"),
-    )
-    merged = per_object.groupBy(*MERGE_KEY).agg(F.flatten(F.collect_list("fragment")).alias("fragments"))
-    return merged.select(
-        *MERGE_KEY,
-        F.transform(
-            F.array_sort("fragments"),
-            lambda p: F.struct(p["counter"].alias("counter"), p["value"].alias("value")),
-        ).alias("pairs"),
+        F.struct(
+            F.col("source_file").alias("path"),
+            "group_pos",
+            "object_pos",
+            F.transform(
+                allowed_pairs_of(F.col("types"), F.col("allowed"), F.col("tokens")),
+                lambda p: F.struct(p["counter"].alias("counter"), X.counter_value(p["token"]).alias("value")),
+            ).alias("pairs"),
+        ).alias("object"),
     )
+    merged = per_object.groupBy(*MERGE_KEY).agg(F.array_sort(F.collect_list("object")).alias("objects"))
+    return merged.select(*MERGE_KEY, F.flatten("objects.pairs").alias("pairs"))

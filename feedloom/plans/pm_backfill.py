@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators import measurements as M
 from feedloom.plans import pm_load as P
 from feedloom.session import fresh_dir
 from feedloom.sinks import datasets as S
@@ -32,9 +31,7 @@ def backfill_family(inputs: P.PmInputs, family: str, output_dir: str, resume: bo
     if family not in lookups.families.values() or family not in lookups.schemas:
         raise ValueError(f"family {family} has no measurement group or no schema")
     lookups.check_allowed_in_schema()
-    usable = M.usable_documents(P.documents(inputs, lookups))
-    keyed = M.keyed_objects(usable).where(F.col("family") == family)
-    rows = P.conform(M.wide_rows(keyed, lookups.output_counters()), lookups.schemas[family])
+    rows = P.family_rows(P.wide_by_family(P.documents(inputs, lookups), lookups, family=family), lookups, family)
     # The files are parsed once; each day then reads its own part of the result.
     path = fresh_dir(spark, f"backfill-{family.lower()}")
     rows.withColumn("day", F.substring("begintime", 1, 10)).write.partitionBy("day").parquet(path)

@@ -1,7 +1,7 @@
 """The daily PM load: XML files to per-family, per-day wide Parquet datasets.
 
 One parse pass over the files feeds both the load and the quarantine list:
-broken files travel through the same shuffle as one marker row each, and the
+broken files travel through the same shuffles as one marker row each, and the
 merged result is checkpointed to the shared folder before the datasets are
 written, so each dataset write reads a small, reliable table instead of
 parsing the XML again.
@@ -20,7 +20,7 @@ from feedloom.operators import measurements as M
 from feedloom.session import table_path
 from feedloom.sinks import datasets as S
 from feedloom.sources import lookups as L
-from feedloom.sources.files import scan_whole_files
+from feedloom.sources.files import scan_whole_files, spread_documents
 
 OUTPUTS = ("current", "previous")
 
@@ -44,7 +44,7 @@ def inputs_from_tables(spark: SparkSession, folder: str) -> PmInputs:
         return spark.read.parquet(table_path(folder, name))
 
     return PmInputs(
-        files=read("pm_files"),
+        files=spread_documents(read("pm_files"), "source_file"),
         group_lines=read("om_group_lines"),
         counter_lines=read("counter_lines"),
         schemas=read("out_schemas"),
@@ -91,12 +91,15 @@ def all_counters(lookups: L.PmLookups) -> list[str]:
     return lookups.output_counters()
 
 
-def wide_by_family(docs: DataFrame, lookups: L.PmLookups, days: tuple[str, ...] | None = None) -> DataFrame:
-    """Merged wide rows of every family (``MERGE_KEY`` plus all declared counters)."""
-    usable = M.usable_documents(docs)
-    if days is not None:
-        usable = usable.where(F.col("day").isin(*days))
-    return M.wide_rows(M.keyed_objects(usable), all_counters(lookups))
+def wide_by_family(
+    docs: DataFrame, lookups: L.PmLookups, days: tuple[str, ...] | None = None, family: str | None = None
+) -> DataFrame:
+    """Merged wide rows (``MERGE_KEY`` plus declared counters) of every family, or of one alone."""
+    keyed = M.keyed_objects(docs, days)
+    if family is None:
+        return M.wide_rows(keyed, all_counters(lookups)).drop("reason")
+    wanted = lookups.counters_of(family)
+    return M.wide_rows(keyed.where(F.col("family") == family), all_counters(lookups), wanted).drop("reason")
 
 
 def family_rows(wide: DataFrame, lookups: L.PmLookups, family: str) -> DataFrame:
@@ -130,25 +133,14 @@ def _output_tags(cur_day: str, prev_day: str) -> Column:
 
 
 def load_and_quarantine(docs: DataFrame, lookups: L.PmLookups, cur_day: str, prev_day: str) -> DataFrame:
-    """Wide rows of both days and the quarantine list, from one parse and one shuffle.
+    """Wide rows of both days and the quarantine list, from one parse of the files.
 
     Rows with a non-null ``reason`` are broken files (``source_file`` names
     them); all other rows are merged wide rows tagged with ``output``.
     """
-    counters = all_counters(lookups)
-    usable = M.usable_documents(docs).where(F.col("day").isin(cur_day, prev_day))
-    wide = M.wide_rows(M.keyed_objects(usable), counters).withColumn("reason", F.lit(None).cast("string"))
-    broken = M.quarantined_files(docs).select(
-        F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("begintime"),
-        *[F.lit(None).cast("int").alias(c) for c in ("rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid")],
-        "source_file",
-        *[F.lit(None).cast("double").alias(c) for c in counters],
-        "reason",
-    )
-    both = wide.unionByName(broken)
+    keyed = M.keyed_objects(docs, days=(cur_day, prev_day), with_broken=True)
     tags = F.when(F.col("reason").isNull(), _output_tags(cur_day, prev_day))
-    return both.select("*", F.explode_outer(tags).alias("output"))
+    return M.wide_rows(keyed, all_counters(lookups)).select("*", F.explode_outer(tags).alias("output"))
 
 
 @dataclass(frozen=True)

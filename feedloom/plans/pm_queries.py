@@ -15,6 +15,7 @@ from feedloom.operators import measurements as M
 from feedloom.operators import master as MS
 from feedloom.plans import pm_load as P
 from feedloom.session import fresh_dir, table_path
+from feedloom.sinks.datasets import write_parquet_dataset
 from feedloom.sources import lookups as L
 
 CUR_DAY = "2026-06-30"
@@ -47,9 +48,11 @@ def load_counter_allowlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pm_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every broken PM file with the first validation rule it fails."""
+    """Write every broken PM file with the first validation rule it fails to a quarantine table, and read it."""
     _, _, docs = _prepared(spark, folder, with_schemas=False)
-    return M.quarantined_files(docs)
+    path = fresh_dir(spark, "pm-quarantine")
+    write_parquet_dataset(M.quarantined_files(docs), f"{path}/files")
+    return spark.read.schema("source_file string, reason string").parquet(f"{path}/files")
 
 
 def parse_pm_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,25 +129,20 @@ def merge_counter_fragments(spark: SparkSession, folder: str) -> DataFrame:
     return M.merged_fragments(docs)
 
 
-def _wide(spark: SparkSession, folder: str, landed_before: str | None = None):
-    inputs, lookups, _ = _prepared(spark, folder)
-    if landed_before is not None:
-        files = inputs.files.where(F.col("landed_at") < F.to_timestamp(F.lit(landed_before)))
-        inputs = P.PmInputs(files, inputs.group_lines, inputs.counter_lines, inputs.schemas)
-    docs = P.documents(inputs, lookups)
-    return lookups, P.wide_by_family(docs, lookups)
+def family_table(spark: SparkSession, folder: str, family: str) -> tuple[L.PmLookups, DataFrame]:
+    """The lookups, and one family's wide rows from every usable file."""
+    _, lookups, docs = _prepared(spark, folder)
+    return lookups, P.family_rows(P.wide_by_family(docs, lookups, family=family), lookups, family)
 
 
 def pivot_counters(spark: SparkSession, folder: str) -> DataFrame:
     """HSPA wide rows: one per period and cell, one column per declared counter."""
-    lookups, wide = _wide(spark, folder)
-    return P.family_rows(wide, lookups, CELL_FAMILY)
+    return family_table(spark, folder, CELL_FAMILY)[1]
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """UMTSCELL wide rows projected onto the declared UMTSCELL record schema."""
-    lookups, wide = _wide(spark, folder)
-    return P.family_rows(wide, lookups, "UMTSCELL")
+    return family_table(spark, folder, "UMTSCELL")[1]
 
 
 # -- loads ----------------------------------------------------------------------
@@ -160,17 +158,20 @@ def pm_daily_load(spark: SparkSession, folder: str, cur_day: str = CUR_DAY, prev
 
 
 def upsert_master(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    """Merge both days' newly loaded rows of a family into its stored master, by master key."""
+    """Merge both days' newly loaded rows of a family into a copy of its stored master, by master key.
+
+    The copy stands where the merged master goes, and gives way to it once that is complete.
+    """
     inputs = P.inputs_from_tables(spark, folder)
     lookups = P.lookups_of(inputs)
     docs = P.documents(inputs, lookups)
-    wide = P.wide_by_family(docs, lookups, days=(CUR_DAY, PREV_DAY))
+    wide = P.wide_by_family(docs, lookups, days=(CUR_DAY, PREV_DAY), family=family)
     new_rows = P.family_rows(wide, lookups, family)
     store = "hspa_store" if family == CELL_FAMILY else "umtscell_store"
-    stored = spark.read.parquet(table_path(folder, store))
     schema = lookups.schemas[family]
-    target = fresh_dir(spark, f"master-{family.lower()}")
-    MS.replace_master(stored, new_rows, schema, target)
+    target = f"{fresh_dir(spark, f'master-{family.lower()}')}/master"
+    write_parquet_dataset(spark.read.parquet(table_path(folder, store)), target)
+    MS.replace_master(spark.read.parquet(target), new_rows, schema, target)
     merged = spark.read.parquet(target)
     return MS.master_rows(merged, schema)
 

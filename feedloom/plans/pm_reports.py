@@ -14,7 +14,7 @@ from feedloom.operators.gaps import gaps
 from feedloom.operators.profiles import hourly_profile
 from feedloom.operators.reconcile import differences
 from feedloom.plans import pm_load as P
-from feedloom.plans.pm_queries import _prepared, _wide
+from feedloom.plans.pm_queries import _prepared, family_table
 from feedloom.session import fresh_dir, table_path
 
 CELL_KEY = ["rnc_id", "nodeb_id", "cell_id"]
@@ -38,8 +38,7 @@ def long_counters(wide: DataFrame, keys: list[str], counters: list[str]) -> Data
 
 
 def _hspa(spark: SparkSession, folder: str):
-    lookups, wide = _wide(spark, folder)
-    return lookups, P.family_rows(wide, lookups, CELL_FAMILY)
+    return family_table(spark, folder, CELL_FAMILY)
 
 
 def pm_cell_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +88,7 @@ def pm_cell_anomalies(spark: SparkSession, folder: str, counter: str = WATCHED_C
 
 
 def _umtscell(spark: SparkSession, folder: str):
-    lookups, wide = _wide(spark, folder)
-    return lookups, P.family_rows(wide, lookups, "UMTSCELL")
+    return family_table(spark, folder, "UMTSCELL")
 
 
 def neighbor_relations(umts: DataFrame) -> DataFrame:
@@ -137,12 +135,17 @@ def pm_distinct_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def pm_counter_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of every declared counter's per-period values."""
-    lookups, wide = _wide(spark, folder)
-    frames = []
-    for family in sorted(lookups.schemas):
-        rows = P.family_rows(wide, lookups, family)
-        frames.append(long_counters(rows, [], lookups.counters_of(family)).withColumn("family", F.lit(family)))
-    vals = reduce(DataFrame.unionByName, frames)
+    _, lookups, docs = _prepared(spark, folder)
+    wide = P.wide_by_family(docs, lookups)
+    # One pass over the merged rows: each is spread over the counters of its own family.
+    cells = [
+        F.when(
+            F.col("family") == family,
+            F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in lookups.counters_of(family)]),
+        )
+        for family in sorted(lookups.schemas)
+    ]
+    vals = wide.select("family", F.inline(F.coalesce(*cells))).where(F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     agg = vals.groupBy("family", "counter").agg(F.count("*").alias("n"), q.alias("q"))
     return agg.select(
@@ -267,10 +270,10 @@ def pm_cell_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def pm_store_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Keys on which the stored wide tables and the PM files disagree."""
-    lookups, wide = _wide(spark, folder)
+    _, lookups, docs = _prepared(spark, folder)
     # Both families come from one parse of the files.
     path = fresh_dir(spark, "reconcile")
-    wide.write.parquet(path)
+    P.wide_by_family(docs, lookups).write.parquet(path)
     wide = spark.read.parquet(path)
     stores = {CELL_FAMILY: "hspa_store", "UMTSCELL": "umtscell_store"}
     found = [

@@ -49,3 +49,14 @@ def scan_text_lines(spark: SparkSession, pattern: str, root: str | None = None)
     if root is not None:
         path = relative_path(path, root)
     return df.select(path.alias("source_file"), F.col("value"))
+
+
+def spread_documents(docs: DataFrame, key: str) -> DataFrame:
+    """Deal documents over all cores by ``key`` if their table is read in fewer parts than there are cores.
+
+    Parsing a document costs far more than moving it, and a small table may lie in a single
+    row group, which one core reads. A table with a part for every core is left as it is,
+    so what moves is never more than one part a core.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores, key) if docs.rdd.getNumPartitions() < cores else docs

@@ -21,7 +21,10 @@ from feedloom.sources.files import decoded_file_path, relative_path
 
 
 def landed_files(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """A stream of ``(source_file, content, landed_at)``, one row per landed file below ``root``."""
+    """A stream of ``(source_file, content, landed_at)``, one row per landed file below ``root``.
+
+    Spark's file sources pass over zero-length files, so those give no row.
+    """
     stream = (
         spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -64,37 +67,18 @@ def start_stream_load(
     """
     lookups.check_allowed_in_schema()
     counters = P.all_counters(lookups)
-    docs = M.pm_documents(files, lookups)
-    keyed = M.keyed_objects(docs)
-    values = M.with_exact_values(keyed, counters).select(
-        "family",
-        "begintime",
-        "rnc_id",
-        "nodeb_id",
-        "cell_id",
-        "dest_rnc",
-        "dest_cellid",
-        F.col("key_file").alias("key_source"),
-        F.lit(None).cast("string").alias("reason"),
+    keyed = M.keyed_objects(M.pm_documents(files, lookups), with_broken=True)
+    keys = [*M.MERGE_KEY, "reason"]
+    rows = M.with_exact_values(keyed, counters).select(
+        *M.MERGE_KEY[:-1],
+        F.col("key_file").alias("source_file"),
+        "reason",
         F.struct("source_file", "group_pos", "object_pos").alias("ord"),
         *M.counter_values(counters, counters),
     )
-    broken = M.quarantined_files(docs).select(
-        F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("begintime"),
-        *[F.lit(None).cast("int").alias(c) for c in ("rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid")],
-        F.col("source_file").alias("key_source"),
-        "reason",
-        F.struct(
-            F.col("source_file"), F.lit(0).alias("group_pos"), F.lit(0).alias("object_pos")
-        ).alias("ord"),
-        *[F.lit(None).cast("double").alias(c) for c in counters],
-    )
-    rows = values.unionByName(broken)
-    keys = ["family", "begintime", "rnc_id", "nodeb_id", "cell_id", "dest_rnc", "dest_cellid", "key_source", "reason"]
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c) for c in counters]
     merged = rows.groupBy(*keys).agg(*aggs, F.count("*").alias("fragments"))
-    writer = merged.withColumnRenamed("key_source", "source_file").writeStream.outputMode("update")
+    writer = merged.writeStream.outputMode("update")
     writer = writer.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(out_root, True))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
