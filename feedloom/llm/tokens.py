@@ -92,7 +92,7 @@ class Encoder:
         known = self.known
         cut = [text.split(" ") for text in texts]
         heads = self._packed([pieces.pop(0) for pieces in cut])
-        new = {p for pieces in cut for p in pieces if p not in known}
+        new = set().union(*cut).difference(known)
         runs = {p for p in new if not p or p[0].isspace()}
         self._learn(list(new - runs))
         out = []
