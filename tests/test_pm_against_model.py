@@ -7,6 +7,7 @@ import pytest
 
 from feedloom.plans import pm_load as P
 from feedloom.plans import pm_queries as PQ
+from feedloom.plans import pm_reports as PR
 from feedloom.streaming import pm_stream as PS
 from pm_model import Model, digits_after, split_list, table, value_of
 
@@ -208,3 +209,19 @@ def test_daily_load_matches_model(spark, table_dir, model):
                     key = key + (r["dest_rnc"], r["dest_cellid"], r["source_file"])
                 got[key] = dict(r["counters"])
             assert got == want, (output, fam)
+
+
+def test_counter_quantiles_of_both_families(spark, table_dir, model):
+    held = {}
+    for family, fields in model.schemas.items():
+        for row in model.wide(family).values():
+            for counter in set(row) & set(fields):
+                held.setdefault((family, counter), []).append(row[counter])
+    # On few values the sketch is exact: the smallest value with at least that share of all at or below it.
+    want = {
+        key: tuple(sorted(values)[max(math.ceil(q * len(values)) - 1, 0)] for q in (0.5, 0.95, 0.99))
+        for key, values in held.items()
+    }
+    rows = PR.pm_counter_quantiles_approx(spark, table_dir).collect()
+    got = {(r["family"], r["counter"]): tuple(v for v in r if isinstance(v, float)) for r in rows}
+    assert got == want
