@@ -12,33 +12,31 @@ their size, which a sketch shows without comparing every pair of texts:
 * Very small sets have too few windows to fill cells. They meet on the smallest window
   hashes, of which linked sets always share one among the first quarter.
 
-Equal sets link without a comparison, and each task joins just one of those it meets.
-Every other set that shares a cell is first compared with the cell's smallest doc_id,
-window by window, so a large group of near copies costs one comparison for each member
-and centre rather than one for each pair. Where that leaves a cell's sets in several
-groups, each set is compared with those near it in a random order, which are all the
-others of a cell that few share.
-
-Texts built on a common passage share cells whether they link or not. Those whose cells
-many texts share, and still in several groups, meet once more on single windows: the
-rarest ones of each set, as many as must hold one that linked sets share. The passage's
-windows are among these only where it makes up most of a text. Every pair that meets so
-and can link by its sizes is compared, so no link is left out.
+Equal sets link without a comparison, and only one of them has its cells joined. Every
+other set is first compared, window by window, with one other: of the smallest doc_ids of
+its cells, the one that most of them name. A large group of near copies so costs one
+comparison for each member rather than one for each pair.
+
+Texts built on a common passage share cells whether they link or not. Where this leaves
+a cell's sets in several groups, all texts of these groups meet once more on single
+windows: the rarest ones of each set, as many as must hold one that linked sets share.
+The passage's windows are among these only where it makes up most of a text. Every pair
+that meets so and can link by its sizes is compared, so no link is left out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm import words as W
-from feedloom.llm.rows import rows_with
+from feedloom.llm.rows import listed, rows_with
 from feedloom.llm.steps import step_settings
 from feedloom.operators.graph import connected_components
 from feedloom.session import fresh_dir
@@ -54,21 +52,14 @@ SMALL_SET = 64
 #: Ratio of the largest to the smallest set of a size band.
 BAND_RATIO = 1.5
 
-#: Documents that each one is compared with for a key whose documents are not all in one group.
-#: A key that more than these and one share is frequent.
-NEIGHBOURS = 32
-
-#: Rows of a frequent key that are shuffled together.
-PART_ROWS = 10_000
-
 #: Cells in which sets at the limit of linking are expected to agree.
 AGREEING_CELLS = 16
 
 #: Counters of window frequencies. Windows that share one count as equally frequent.
 COUNTERS = 1 << 20
 
-#: Ratio of the largest to the smallest set of a size class, in which sets meet on their rarest windows.
-CLASS_RATIO = 1.04
+#: Ratio of the largest to the smallest set of a size class. A set links with those of two classes at most.
+CLASS_RATIO = 100 / PERCENT
 
 #: Fields of the parity sketch, 64 bits each.
 PARITY = ("a", "b", "c", "d")
@@ -150,23 +141,16 @@ def may_link(a: Column, b: Column) -> Column:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, parity, keys`` for each row of ``docs(doc_id, text)``; equal sets have equal digests.
-
-    Of equal sets only the first that a task meets has keys.
-    """
+    """``doc_id, n_shingles, digest, parity, keys`` for each row of ``docs(doc_id, text)``; equal sets have equal digests."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[bytes] = set()
         for batch in batches:
             sizes, digests, parities, keys = [], [], [], []
-            for windows, named in zip(window_sets(batch.column(1)), batch.column(0).is_valid().to_pylist()):
-                sums = np.array([windows.sum(), W.mix(windows).sum(), len(windows)], np.uint64).tobytes()
+            for windows in window_sets(batch.column(1)):
                 sizes.append(len(windows))
-                digests.append(sums)
+                digests.append(np.array([windows.sum(), W.mix(windows).sum(), len(windows)], np.uint64).tobytes())
                 parities.append(parity_bits(windows))
-                keys.append(sketch_keys(windows if named and sums not in met else windows[:0]))
-                if named:
-                    met.add(sums)
+                keys.append(sketch_keys(windows))
             edges = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             bits = np.array(parities, np.int64).reshape(-1, len(PARITY))
@@ -216,46 +200,41 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "key long, id long, centre long")
 
 
-def with_centres(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id, other``: every document of ``shared(key, id, centre)`` with the smallest one of each of its keys.
+def with_centres(shared: DataFrame) -> DataFrame:
+    """``id, other, keys``: every document of ``shared(key, id, centre)`` with the smallest one of each of its keys.
 
-    Pairs that cannot link by their ``nodes(id, n_shingles, parity)`` are left out.
+    ``keys`` is for how many of its keys that is so.
     """
     first = shared.where(F.col("id") == F.col("centre")).select("key", "id").distinct()
     smallest = first.groupBy("key").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     across = first.join(smallest, "key").select("id", "other")
     within = shared.select("id", F.col("centre").alias("other"))
+    return within.union(across).where(F.col("id") != F.col("other")).groupBy("id", "other").agg(F.count("*").alias("keys"))
+
+
+def likeliest_links(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, other``: of ``met(id, other, keys)``, each document with the one that it has most keys in common with."""
+    best = F.max_by("other", F.struct("keys", -F.col("other"))).alias("other")
+    return that_may_link(met, nodes).groupBy("id").agg(best)
+
+
+def that_may_link(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of ``pairs(id, other, ...)`` that can link by their ``nodes(id, n_shingles, parity)``."""
     figures = lambda name: nodes.select(F.col("id").alias(name), F.struct("n_shingles", "parity").alias(f"{name}_set"))
-    pairs = within.union(across).where(F.col("id") != F.col("other")).distinct()
     pairs = pairs.join(figures("id"), "id").join(figures("other"), "other")
-    return pairs.where(may_link(F.col("id_set"), F.col("other_set"))).select("id", "other")
+    return pairs.where(may_link(F.col("id_set"), F.col("other_set"))).drop("id_set", "other_set")
 
 
-def across_groups(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id, other``: documents of ``shared(key, id)`` that have a key in common but no group yet.
+def in_open_groups(met: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``nodes(id, component, ...)`` whose group shares a key with another group.
 
-    ``nodes(id, component, n_shingles, parity)`` tells the groups found so far. A key whose
-    documents are all in one group is done. The documents of any other key are shuffled,
-    and each meets the ``NEIGHBOURS`` after it, which are all the others unless the key is
-    frequent. Pairs that cannot link by their figures are left out.
+    ``met(id, other)`` holds every document with the smallest one of each of its keys. A
+    key's documents are all in one group unless one of these pairs is in two.
     """
-    members = shared.select("key", "id").join(nodes, "id")
-    split = members.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")
-    )
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART_ROWS))
-    following = Window.partitionBy("key", "part").orderBy(F.xxhash64("id", "key"), "id").rowsBetween(1, NEIGHBOURS)
-    own = F.struct("id", "component", "n_shingles", "parity")
-    fits = lambda o: (o["component"] != F.col("component")) & may_link(o, F.col("own"))
-    return (
-        members.join(split.where("low < high").select("key", "n"), "key")
-        .withColumn("part", part)
-        .withColumn("own", own)
-        .withColumn("others", F.collect_list("own").over(following))
-        .select("id", F.explode(F.filter("others", fits)["id"]).alias("other"))
-        .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
-        .distinct()
-    )
+    group = lambda name: nodes.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+    apart = met.join(group("id"), "id").join(group("other"), "other").where("id_group != other_group")
+    open_groups = apart.select(F.explode(F.array("id_group", "other_group")).alias("component")).distinct()
+    return nodes.join(open_groups, "component", "left_semi")
 
 
 def window_counts(docs: DataFrame) -> np.ndarray:
@@ -298,28 +277,20 @@ def rarest_windows(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "id long, size long, windows array<long>")
 
 
-def on_rarest_windows(shared: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id, other``: all pairs in different groups that may link, of documents with a frequent key.
-
-    ``shared``, ``nodes`` and ``docs`` are as for ``across_groups`` and ``confirmed_links``.
-    Only keys whose documents are in several groups count.
+def on_rarest_windows(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, other``: all pairs of ``nodes(id, component, n_shingles, parity)`` in different groups that may link.
 
-    Two sets meet on the first window that they share, rarest first. What comes before it
-    is not shared, so its place bounds how large the other set can be, and a set is only
-    joined with such sizes. Of each window's largest group, no two documents are joined.
+    ``docs(id, text)`` holds their texts. Two sets meet on the first window that they
+    share, rarest first. What comes before it is not shared, so its place bounds how large
+    the other set can be, and a set is only joined with such sizes. Of each window's
+    largest group, no two documents are joined.
     """
-    members = shared.select("key", "id").join(nodes.select("id", "component"), "id")
-    frequent = (
-        members.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .where((F.col("low") < F.col("high")) & (F.col("n") > NEIGHBOURS + 1))
-    )
-    groups = members.join(frequent.select("key"), "key").select("id", "component").distinct().checkpoint()
+    nodes = nodes.checkpoint()
     path = fresh_dir(docs.sparkSession, "rarest-windows")
     (
-        rarest_windows(rows_with(docs, groups.select("id")))
-        .join(groups, "id")
-        .select("id", "component", "size", F.posexplode("windows").alias("place", "window"))
+        rarest_windows(rows_with(docs, nodes.select("id")))
+        .join(nodes.select("id", "component", F.struct("n_shingles", "parity").alias("figures")), "id")
+        .select("id", "component", "figures", "size", F.posexplode("windows").alias("place", "window"))
         .write.parquet(path)
     )
     rows = docs.sparkSession.read.parquet(path)
@@ -329,9 +300,11 @@ def on_rarest_windows(shared: DataFrame, nodes: DataFrame, docs: DataFrame) -> D
         .groupBy("window")
         .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
+        .select("window", "largest")
+        .checkpoint()
     )
-    figures = nodes.select("id", F.struct("n_shingles", "parity").alias("figures"))
-    rows = rows.join(largest.select("window", "largest"), "window").join(figures, "id")
+    # Most windows are in one group only; the filter drops them before the shuffle.
+    rows = rows.where(listed(rows, largest.select(F.col("window").alias("id")), "window")).join(largest, "window")
 
     # Linked sets of a and b windows share PERCENT * (a + b) / (100 + PERCENT) or more.
     left = F.col("size") - F.col("place")
@@ -343,16 +316,19 @@ def on_rarest_windows(shared: DataFrame, nodes: DataFrame, docs: DataFrame) -> D
     larger = (
         rows.where(reach >= least)
         .withColumn("class", F.explode(F.sequence(size_class(least), size_class(F.least("size", reach)))))
-        .withColumn("with_largest", F.explode(F.when(in_largest, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
-        .select("window", "class", "with_largest", own.alias("a"))
+        .select("window", "class", in_largest.alias("of_largest"), own.alias("a"))
     )
-    smaller = rows.where(reach >= F.col("size")).select(
-        "window", size_class(F.col("size")).alias("class"), in_largest.alias("with_largest"), own.alias("b")
+    # Members of the largest group only meet the others, which meet all.
+    meets = F.when(in_largest, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    smaller = (
+        rows.where(reach >= F.col("size"))
+        .withColumn("of_largest", F.explode(meets))
+        .select("window", size_class(F.col("size")).alias("class"), "of_largest", own.alias("b"))
     )
     a, b = F.col("a"), F.col("b")
     enough = (100 + PERCENT) * F.least(a["left"], b["left"]) >= PERCENT * (a["size"] + b["size"])
     return (
-        larger.join(smaller, ["window", "class", "with_largest"])
+        larger.join(smaller, ["window", "class", "of_largest"])
         .where((a["component"] != b["component"]) & (a["size"] >= b["size"]) & enough)
         .where(may_link(a["figures"], b["figures"]))
         .select(F.greatest(a["id"], b["id"]).alias("id"), F.least(a["id"], b["id"]).alias("other"))
@@ -389,9 +365,10 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("id", "other")).alias("id"))
     sets = rows_with(docs, ids).select("id", packed_sets(F.col("text")).alias("windows")).checkpoint()
-    others = sets.select(F.col("id").alias("other"), F.col("windows").alias("others"))
+    others = rows_with(sets, pairs.select(F.col("other").alias("id")))
+    others = others.select(F.col("id").alias("other"), F.col("windows").alias("others"))
     return (
-        pairs.join(sets, "id")
+        pairs.join(rows_with(sets, pairs.select("id")), "id")
         .join(others, "other")
         .where(linked(F.col("windows"), F.col("others")))
         .select(F.col("id").alias("src"), F.col("other").alias("dst"))
@@ -423,30 +400,31 @@ def _sketches_and_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     path = fresh_dir(spark, "window-sets")
     sketches(docs).write.parquet(f"{path}/sketches")
     sketched = spark.read.parquet(f"{path}/sketches")
-    shared_keys(sketched.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))).write.parquet(f"{path}/keys")
-    shared = spark.read.parquet(f"{path}/keys")
+    with_set = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    first = with_set.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).checkpoint()
+    keyed = with_set.select(F.col("doc_id").alias("id"), "keys")
+    keyed = rows_with(keyed, first.select(F.col("dst").alias("id")))
+    shared_keys(keyed.select("id", F.explode("keys").alias("key"))).write.parquet(f"{path}/keys")
+    met = with_centres(spark.read.parquet(f"{path}/keys")).checkpoint()
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
 
-    with_set = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     single = lambda c: F.when(F.count("*") == 1, F.first(c)).alias(c)
     nodes = (
         with_set.select(F.col("doc_id").alias("id"), "n_shingles", "parity")
-        .join(shared.select("id"), "id", "left_semi")
+        .join(met.select(F.explode(F.array("id", "other")).alias("id")), "id", "left_semi")
         .groupBy("id")
         .agg(single("n_shingles"), single("parity"))
         .checkpoint()
     )
-    first = with_set.groupBy("digest").agg(F.min("doc_id").alias("dst"), F.count("*").alias("n")).where("n > 1")
-    equal = with_set.select("doc_id", "digest").join(first, "digest").select(F.col("doc_id").alias("src"), "dst")
-    found = confirmed_links(with_centres(shared, nodes), named).union(equal)
+    equal = with_set.select("doc_id", "digest").join(first.where("n > 1"), "digest").select(F.col("doc_id").alias("src"), "dst")
+    found = confirmed_links(likeliest_links(met, nodes), named).union(equal)
     components = connected_components(found).checkpoint()
-    for pairs in (across_groups, partial(on_rarest_windows, docs=named)):
-        grouped = nodes.join(components.withColumnRenamed("node", "id"), "id", "left")
-        grouped = grouped.withColumn("component", F.coalesce("component", "id"))
-        links = confirmed_links(pairs(shared, grouped), named)
-        if not links.isEmpty():
-            found = links.union(components.select(F.col("node").alias("src"), F.col("component").alias("dst")))
-            components = connected_components(found).checkpoint()
+    grouped = nodes.join(components.withColumnRenamed("node", "id"), "id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "id"))
+    links = confirmed_links(on_rarest_windows(in_open_groups(met, grouped), named), named)
+    if not links.isEmpty():
+        found = links.union(components.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+        components = connected_components(found).checkpoint()
     return sketched, components
 
 
