@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.pm_expr import CELL_FAMILY
 from feedloom.operators import graph as G
 from feedloom.operators import measurements as M
+from feedloom.operators.busy_hours import busy_hours, hourly_loads
 from feedloom.operators.gaps import gaps
 from feedloom.operators.profiles import hourly_profile
 from feedloom.operators.reconcile import differences
@@ -124,6 +125,52 @@ def pm_neighbor_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def one_way_relations(relations: DataFrame) -> DataFrame:
+    """Those of ``relations`` between two cells that have none back, and whether the destination reports any.
+
+    ``relations`` is read three times and should be a written table.
+    """
+    back = relations.select(
+        F.col("dest_rnc").alias("rnc_id"),
+        F.col("dest_cellid").alias("cell_id"),
+        F.col("rnc_id").alias("dest_rnc"),
+        F.col("cell_id").alias("dest_cellid"),
+    )
+    sources = relations.select(
+        F.col("rnc_id").alias("dest_rnc"), F.col("cell_id").alias("dest_cellid"), F.lit(True).alias("reports")
+    ).distinct()
+    # A cell's relation to itself is its own way back.
+    return (
+        relations.join(back, back.columns, "left_anti")
+        .join(sources, ["dest_rnc", "dest_cellid"], "left")
+        .select(
+            "rnc_id",
+            "cell_id",
+            "dest_rnc",
+            "dest_cellid",
+            F.coalesce("reports", F.lit(False)).alias("dest_reports"),
+            "periods",
+            "first_seen",
+            "last_seen",
+        )
+    )
+
+
+def pm_one_way_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbour relations that lead one way only, so that calls can be handed over but not back."""
+    path = fresh_dir(spark, "neighbor-relations")
+    pm_neighbor_relations(spark, folder).write.parquet(path)
+    return one_way_relations(spark.read.parquet(path))
+
+
+def pm_busy_hour(spark: SparkSession, folder: str, counter: str = WATCHED_COUNTER) -> DataFrame:
+    """Per day, the hour in which each HSPA cell and its RNC carry most of ``counter``, the load to plan capacity for."""
+    _, hspa = _hspa(spark, folder)
+    path = fresh_dir(spark, "hourly-loads")
+    hourly_loads(hspa.select("begintime", *CELL_KEY, F.col(counter).alias("value")), CELL_KEY).write.parquet(path)
+    return busy_hours(spark.read.parquet(path), CELL_KEY, "rnc_id")
+
+
 def pm_distinct_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct reporting HSPA cells per RNC and day (HyperLogLog++ sketch)."""
     _, hspa = _hspa(spark, folder)
