@@ -14,6 +14,7 @@ from feedloom.operators.busy_hours import busy_hours, hourly_loads
 from feedloom.operators.gaps import gaps
 from feedloom.operators.profiles import hourly_profile
 from feedloom.operators.reconcile import differences
+from feedloom.operators.sleeping import idle_runs
 from feedloom.plans import pm_load as P
 from feedloom.plans.pm_queries import _prepared, family_table
 from feedloom.session import fresh_dir, table_path
@@ -125,6 +126,13 @@ def pm_neighbor_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _written_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """All neighbour relations, written once so that several steps can read them without parsing files again."""
+    path = fresh_dir(spark, "neighbor-relations")
+    pm_neighbor_relations(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_way_relations(relations: DataFrame) -> DataFrame:
     """Those of ``relations`` between two cells that have none back, and whether the destination reports any.
 
@@ -158,9 +166,47 @@ def one_way_relations(relations: DataFrame) -> DataFrame:
 
 def pm_one_way_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbour relations that lead one way only, so that calls can be handed over but not back."""
-    path = fresh_dir(spark, "neighbor-relations")
-    pm_neighbor_relations(spark, folder).write.parquet(path)
-    return one_way_relations(spark.read.parquet(path))
+    return one_way_relations(_written_relations(spark, folder))
+
+
+def suggested_relations(relations: DataFrame) -> DataFrame:
+    """Cells that a cell's neighbours list in ``relations`` but it does not, ranked by how many neighbours do.
+
+    ``relations`` is read three times and should be a written table.
+    """
+    cell = lambda rnc, cell_id: F.struct(F.col(rnc).alias("rnc"), F.col(cell_id).alias("cell"))
+    links = relations.select(cell("rnc_id", "cell_id").alias("src"), cell("dest_rnc", "dest_cellid").alias("dst"))
+    links = links.where("src != dst").distinct()
+    onward = links.select(F.col("src").alias("via"), F.col("dst").alias("far"))
+    shared = (
+        links.withColumnRenamed("dst", "via")
+        .join(onward, "via")
+        .where("src != far")
+        .groupBy("src", "far")
+        .agg(F.count("*").alias("shared"))
+    )
+    missing = shared.join(links.withColumnRenamed("dst", "far"), ["src", "far"], "left_anti")
+    return missing.select(
+        F.col("src.rnc").alias("rnc_id"),
+        F.col("src.cell").alias("cell_id"),
+        F.col("far.rnc").alias("dest_rnc"),
+        F.col("far.cell").alias("dest_cellid"),
+        "shared",
+        F.rank().over(Window.partitionBy("src").orderBy(F.col("shared").desc())).alias("rank"),
+    )
+
+
+def pm_neighbor_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbour relations that cells may lack: their neighbours list a cell that they do not."""
+    return suggested_relations(_written_relations(spark, folder))
+
+
+def pm_sleeping_cells(
+    spark: SparkSession, folder: str, counter: str = WATCHED_COUNTER, at_least: int = 3
+) -> DataFrame:
+    """HSPA cells that report ``at_least`` periods in a row without any of ``counter``, a sign of a hidden fault."""
+    _, hspa = _hspa(spark, folder)
+    return idle_runs(hspa.select("begintime", *CELL_KEY, F.col(counter).alias("value")), CELL_KEY, at_least)
 
 
 def pm_busy_hour(spark: SparkSession, folder: str, counter: str = WATCHED_COUNTER) -> DataFrame:
