@@ -14,6 +14,7 @@ from feedloom.operators import coverage as C
 from feedloom.operators import geometry as GEO
 from feedloom.operators import event_types as ET
 from feedloom.operators.storms import storm_events
+from feedloom.operators.versions import in_force
 from feedloom.plans import polygon_archive as PA
 from feedloom.session import fresh_dir, table_path
 from feedloom.sinks import datasets as S
@@ -175,8 +176,8 @@ def alert_overlapping_alerts(spark: SparkSession, folder: str, bucket_ms: int =
     )
 
 
-def latest_candidates(polys: DataFrame) -> DataFrame:
-    """Typed polygon versions with their version ordering (sequence, issue time, object id)."""
+def latest_candidates(polys: DataFrame, *others: str) -> DataFrame:
+    """Typed polygon versions with their version ordering (sequence, issue time, object id) and columns ``others``."""
     p = polys.where(
         F.col("ALERT_ID").isNotNull() & F.col("POLYGON_NUMBER").isNotNull() & F.col("SEQUENCE_NUMBER").isNotNull()
     )
@@ -189,6 +190,7 @@ def latest_candidates(polys: DataFrame) -> DataFrame:
         F.col("CLIENT_ID").try_cast("bigint").alias("client_id"),
         A.normalized_event_type(F.col("EVENT_TYPE")).alias("event_type"),
         "rings",
+        *others,
     )
 
 
@@ -225,6 +227,29 @@ def alert_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def alert_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each alert polygon that was ever in force, with the time from which and until which it was."""
+    polys = source_polygons(spark, folder)
+    times = polys.withColumns({
+        "start_ms": F.col("START_DATE_TIME").try_cast("bigint"),
+        "end_ms": F.col("END_DATE_TIME").try_cast("bigint"),
+    })
+    versions = latest_candidates(times, "start_ms", "end_ms").where(F.col("issue_ms").isNotNull())
+    order = ["sequence_number", "issue_ms", "object_id", "client_id", "event_type", "start_ms", "end_ms"]
+    return in_force(versions.drop("rings"), ["alert_id", "polygon_number"], "issue_ms", order).select(
+        "alert_id",
+        "polygon_number",
+        F.timestamp_millis("issue_ms").alias("valid_from"),
+        F.timestamp_millis("replaced").alias("valid_to"),
+        "sequence_number",
+        "object_id",
+        "client_id",
+        "event_type",
+        F.timestamp_millis("start_ms").alias("start_time"),
+        F.timestamp_millis("end_ms").alias("end_time"),
+    )
+
+
 def alert_event_type_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted event types for polygons whose event type is missing or blank."""
     return ET.fill_event_types(source_polygons(spark, folder))
