@@ -420,36 +420,56 @@ def _last_held(rows: Column, n: int) -> Column:
     return F.when(F.size(rows) == 1, F.element_at(rows, 1)["values"]).otherwise(folded)
 
 
-def wide_rows(keyed: DataFrame, all_counters: list[str], counters: list[str] | None = None) -> DataFrame:
-    """One row per family and key, one double column per counter: the last non-null value wins.
-
-    "Last" orders by ``source_file, group_pos, object_pos`` (and token position
-    inside an object), so repeated counters are overwritten, never summed, and a
-    later null never erases a value. Objects with no allowed value still yield
-    their key. ``all_counters`` is the order in which positions were resolved,
-    ``counters`` those wanted (all by default). ``reason`` of broken files stays.
+def object_values(keyed: DataFrame, all_counters: list[str], counters: list[str] | None = None) -> DataFrame:
+    """Per object its key, its ``place`` among all objects and its ``values`` of the wanted counters.
 
-    An object's values travel as one array beside one copy of its path. Of objects
-    with values for the same counters only the last one can matter, so they are reduced
-    to it before the shuffle. A key then meets in one task with at most one row for each
-    set of counters that its objects held, however often its files were delivered.
+    An object's values travel as one array beside one copy of its path. ``all_counters`` is
+    the order in which positions were resolved, ``counters`` those wanted (all by default).
     """
     counters = all_counters if counters is None else counters
-    keys = [*MERGE_KEY, "reason"]
-    objects = with_exact_values(keyed, all_counters).select(
+    return with_exact_values(keyed, all_counters).select(
         *MERGE_KEY[:-1],
         F.col("key_file").alias("source_file"),
         "reason",
         F.struct(F.col("source_file").alias("path"), "group_pos", "object_pos").alias("place"),
         F.array(*counter_values(all_counters, counters)).cast("array<double>").alias("values"),
     )
+
+
+def last_objects(objects: DataFrame) -> DataFrame:
+    """Of a key's objects with values for the same counters, the last one, as no other can matter."""
     held = F.transform("values", lambda v: v.isNotNull())
-    last = objects.groupBy(*keys, held.alias("held")).agg(F.max(F.struct("place", "values")).alias("last"))
-    merged = last.groupBy(*keys).agg(F.array_sort(F.collect_list("last")).alias("rows"))
+    last = objects.groupBy(*MERGE_KEY, "reason", held.alias("held")).agg(F.max(F.struct("place", "values")).alias("last"))
+    return last.select(*MERGE_KEY, "reason", "last.*")
+
+
+def merged_objects(objects: DataFrame, counters: list[str]) -> DataFrame:
+    """One row per key from rows of ``object_values`` or ``last_objects``: the last non-null value of each counter.
+
+    Objects are reduced to the last ones before the shuffle. A key then meets in one task
+    with at most one row for each set of counters that its objects held, however often its
+    files were delivered.
+    """
+    keys = [*MERGE_KEY, "reason"]
+    rows = F.array_sort(F.collect_list(F.struct("place", "values"))).alias("rows")
+    merged = last_objects(objects).groupBy(*keys).agg(rows)
     merged = merged.select(*keys, _last_held(F.col("rows"), len(counters)).alias("values"))
     return merged.select(*keys, *[F.get("values", F.lit(k)).alias(c) for k, c in enumerate(counters)])
 
 
+def wide_rows(keyed: DataFrame, all_counters: list[str], counters: list[str] | None = None) -> DataFrame:
+    """One row per family and key, one double column per counter: the last non-null value wins.
+
+    "Last" orders by ``source_file, group_pos, object_pos`` (and token position
+    inside an object), so repeated counters are overwritten, never summed, and a
+    later null never erases a value. Objects with no allowed value still yield
+    their key. ``all_counters`` is the order in which positions were resolved,
+    ``counters`` those wanted (all by default). ``reason`` of broken files stays.
+    """
+    counters = all_counters if counters is None else counters
+    return merged_objects(object_values(keyed, all_counters, counters), counters)
+
+
 def counters_map(counters: list[str]) -> Column:
     """The non-null counter columns of a wide row as ``map<string, double>``."""
     if not counters:

@@ -1,11 +1,12 @@
 """PM loads as Structured Streaming jobs over a landing folder of XML files.
 
 Files are picked up as they land (file modification time is the landing time).
-Each micro-batch parses its files once; the per-key merge is a streaming
-aggregation whose state lives in the checkpoint, so a late file updates the
-row of its own period and key, and a restart resumes without losing or
-repeating files. Changed rows are written per batch to an idempotent change
-log; the table's current state is the latest change of every key.
+Each micro-batch parses its files once and adds the objects that count to a folder
+of its own. The rows of the keys it touches are merged anew from these folders, so a
+late file updates the row of its own period and key. The checkpoint tells which files
+were read, and a repeated batch overwrites its folders, so a restart neither loses nor
+repeats files. Changed rows are written per batch to an idempotent change log; the
+table's current state is the latest change of every key.
 """
 
 from __future__ import annotations
@@ -17,14 +18,19 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators import measurements as M
 from feedloom.plans import pm_load as P
 from feedloom.sources import lookups as L
-from feedloom.sources.files import decoded_file_path, relative_path
+from feedloom.sources.files import decoded_file_path, list_in_few_tasks, relative_path
 
 
-def landed_files(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+#: Most files of one batch. Batches are large, as each has its fixed costs.
+MAX_FILES = 50_000
+
+
+def landed_files(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """A stream of ``(source_file, content, landed_at)``, one row per landed file below ``root``.
 
     Spark's file sources pass over zero-length files, so those give no row.
     """
+    list_in_few_tasks(spark)
     stream = (
         spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -37,18 +43,16 @@ def landed_files(spark: SparkSession, root: str, max_files_per_trigger: int = 10
     )
 
 
-def _batch_writer(out_root: str, split_quarantine: bool):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        if split_quarantine:
-            bad = batch.where(F.col("reason").isNotNull()).select("source_file", "reason")
-            bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={batch_id}")
-            batch = batch.where(F.col("reason").isNull()).drop("reason")
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out_root}/changes/batch={batch_id}"
-        )
-
-    return write
+def _changed_rows(objects: DataFrame, batch_id: int, counters: list[str]) -> DataFrame:
+    """Whole rows of the keys in batch ``batch_id``, merged from the ``objects`` of all batches up to it."""
+    known = objects.where(F.col("reason").isNull() & (F.col("batch") <= batch_id))
+    if batch_id > 0:
+        new = known.where(F.col("batch") == batch_id)
+        first, last = new.agg(F.min("begintime"), F.max("begintime")).first()
+        keys = new.select(*[F.col(k).alias(f"new_{k}") for k in M.MERGE_KEY]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in M.MERGE_KEY]
+        known = known.where(F.col("begintime").between(first, last)).join(keys, same, "left_semi")
+    return M.merged_objects(known, counters).drop("reason")
 
 
 def start_stream_load(
@@ -67,19 +71,19 @@ def start_stream_load(
     """
     lookups.check_allowed_in_schema()
     counters = P.all_counters(lookups)
-    keyed = M.keyed_objects(M.pm_documents(files, lookups), with_broken=True)
-    keys = [*M.MERGE_KEY, "reason"]
-    rows = M.with_exact_values(keyed, counters).select(
-        *M.MERGE_KEY[:-1],
-        F.col("key_file").alias("source_file"),
-        "reason",
-        F.struct("source_file", "group_pos", "object_pos").alias("ord"),
-        *M.counter_values(counters, counters),
-    )
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c) for c in counters]
-    merged = rows.groupBy(*keys).agg(*aggs, F.count("*").alias("fragments"))
-    writer = merged.writeStream.outputMode("update")
-    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(out_root, True))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own folders makes a replayed batch idempotent.
+        keyed = M.keyed_objects(M.pm_documents(batch, lookups), with_broken=True)
+        found = M.last_objects(M.object_values(keyed, counters))
+        found.write.mode("overwrite").parquet(f"{out_root}/objects/batch={batch_id}")
+        objects = batch.sparkSession.read.parquet(f"{out_root}/objects")
+        bad = objects.where((F.col("batch") == batch_id) & F.col("reason").isNotNull()).select("source_file", "reason")
+        bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={batch_id}")
+        changed = _changed_rows(objects, batch_id, counters).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changed.write.mode("overwrite").parquet(f"{out_root}/changes/batch={batch_id}")
+
+    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
