@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import measurements as M
 from feedloom.plans import pm_load as P
+from feedloom.streaming import alert_stream as AS
 from feedloom.streaming import pm_stream as PS
 from pm_model import table
 
@@ -35,6 +36,13 @@ def test_many_pm_files_make_one_batch(spark, inputs, tmp_path):
         assert _batches(f"{out}/{changes}") == ["batch=0"]
 
 
+def test_many_alert_files_make_one_batch(spark, tmp_path):
+    _land(tmp_path / "in" / "wx_alerts" / "26-06-01" / "feed" / "00", (f"{i}.json" for i in range(150)), "{}\n")
+    lines = AS.landed_lines(spark, f"{tmp_path}/in", "26-06")
+    AS.start_hourly_counts(lines, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    assert _batches(f"{tmp_path}/out/snapshots") == ["batch=0"]
+
+
 def test_files_that_arrive_one_by_one_give_whole_rows(spark, inputs, data_root, tmp_path):
     lookups = P.lookups_of(inputs)
     good = M.usable_documents(P.documents(inputs, lookups)).where(F.size("groups") > 0)
