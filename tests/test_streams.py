@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import measurements as M
 from feedloom.plans import pm_load as P
+from feedloom.sources import files as SF
 from feedloom.streaming import alert_stream as AS
 from feedloom.streaming import pm_stream as PS
 from pm_model import table
@@ -63,3 +64,13 @@ def test_files_that_arrive_one_by_one_give_whole_rows(spark, inputs, data_root,
     want = [r for f in lookups.schemas for r in P.as_counter_map(wide.where(F.col("family") == f), f, lookups).collect()]
     got = PS.current_rows(spark, f"{tmp_path}/out", lookups).collect()
     assert sorted(map(str, got)) == sorted(map(str, want)) and got
+
+
+def test_parts_grow_with_the_table(spark, tmp_path, monkeypatch):
+    spark.range(1000).selectExpr("id", "sha2(string(id), 256) AS text").coalesce(1).write.parquet(f"{tmp_path}/t")
+    docs = spark.read.parquet(f"{tmp_path}/t")
+    cores = spark.sparkContext.defaultParallelism
+    assert SF.spread_documents(docs, "id").rdd.getNumPartitions() == cores
+    monkeypatch.setattr(SF, "PART_BYTES", 2000)
+    dealt = SF.spread_documents(docs, "id")
+    assert dealt.rdd.getNumPartitions() > 4 * cores and dealt.distinct().count() == 1000
