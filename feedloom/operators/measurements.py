@@ -269,19 +269,21 @@ def explode_objects(groups: DataFrame) -> DataFrame:
     return groups.select(*keep, F.inline("objects"))
 
 
-def with_pairs(objects: DataFrame) -> DataFrame:
-    """Add ``pairs``: the object's counters and tokens paired by position, with allowed flags."""
-    return objects.withColumn(
-        "pairs", _pairs(F.col("types"), F.col("allowed"), X.split_list(F.col("results")))
+def explode_pairs(objects: DataFrame) -> DataFrame:
+    """One row per counter and value token of each object, paired by position up to the shorter list."""
+    keep = [c for c in objects.columns if c not in ("types", "allowed", "results")]
+    lists = objects.select(*keep, "types", "allowed", X.split_list(F.col("results")).alias("tokens"))
+    paired = F.slice("types", F.lit(1), F.least(F.size("types"), F.size("tokens")))
+    pairs = lists.select(*keep, "allowed", "tokens", F.posexplode(paired).alias("at", "counter"))
+    return pairs.select(
+        *keep,
+        (F.col("at") + 1).alias("token_pos"),
+        "counter",
+        F.get("tokens", F.col("at")).alias("token"),
+        F.get("allowed", F.col("at")).alias("allowed"),
     )
 
 
-def explode_pairs(objects_with_pairs: DataFrame) -> DataFrame:
-    """One row per (counter, token) pair of each object."""
-    keep = [c for c in objects_with_pairs.columns if c not in ("pairs", "allowed", "types")]
-    return objects_with_pairs.select(*keep, F.inline("pairs"))
-
-
 def with_cell_key(objects: DataFrame) -> DataFrame:
     """Add ``nodeb_id`` and ``cell_id`` from the object name (``rnc_id`` comes from the path)."""
     return objects.withColumn("nodeb_id", X.first_digits_after(F.col("ldn"), X.NODEB_MARKER)).withColumn(
@@ -518,8 +520,7 @@ def object_rows(docs: DataFrame) -> DataFrame:
 
 def pair_rows(docs: DataFrame) -> DataFrame:
     """One row per positional (counter, token) pair of every object of every group."""
-    objects = with_pairs(explode_objects(explode_groups(usable_documents(docs))))
-    pairs = explode_pairs(objects)
+    pairs = explode_pairs(explode_objects(explode_groups(usable_documents(docs))))
     return pairs.select(
         "source_file",
         F.col("group_pos").cast("int").alias("group_pos"),

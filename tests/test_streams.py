@@ -74,3 +74,12 @@ def test_parts_grow_with_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SF, "PART_BYTES", 2000)
     dealt = SF.spread_documents(docs, "id")
     assert dealt.rdd.getNumPartitions() > 4 * cores and dealt.distinct().count() == 1000
+
+
+def test_counters_pair_by_position(spark):
+    objects = spark.createDataFrame(
+        [("a", ["C1", "C2", "C3"], [True, False, True], "7  9 10 "), ("b", ["C1", "C2"], [True, True], "5"), ("c", ["C1"], [True], " ")],
+        "name string, types array<string>, allowed array<boolean>, results string",
+    )
+    rows = {tuple(r) for r in M.explode_pairs(objects).collect()}
+    assert rows == {("a", 1, "C1", "7", True), ("a", 2, "C2", "", False), ("a", 3, "C3", "9", True), ("b", 1, "C1", "5", True)}
