@@ -159,6 +159,39 @@ def mix(
     )
 
 
+def by_time(readings: DataFrame) -> DataFrame:
+    """Readings with their row and training time, range-sorted into the order of training."""
+    return readings.repartitionByRange(TIME, ROW).sortWithinPartitions(TIME, ROW)
+
+
+def training_places(mixed: DataFrame) -> DataFrame:
+    """The rows of ``mix`` with what the mix, put in training order, holds of each.
+
+    ``passes`` gives way to ``first_time`` and ``first_place``, the training time of a row's first
+    reading and the number of words trained on before it; both are null for rows left out.
+    ``taken`` counts the words of the ordered mix.
+    """
+    # Rows may repeat, so each is numbered, and written for the number to last.
+    rows = mixed.drop("taken").withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+    readings = rows.select(ROW, F.inline("passes")).withColumnRenamed("time", TIME)
+    ordered = by_time(readings).withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range.
+    ranges = ordered.groupBy("range").agg(F.sum("words").alias("in_range"))
+    ranges = ranges.select("range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("range").orderBy(TIME, ROW).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ordered.withColumn("within", F.coalesce(F.sum("words").over(within), F.lit(0))).join(F.broadcast(ranges), "range")
+    held = placed.groupBy(ROW).agg(
+        F.sum("words").alias("held"), F.min(TIME).alias("first_time"), F.min(F.col("before") + F.col("within")).alias("first_place")
+    )
+    return rows.join(held, ROW, "left").select(
+        *[c for c in mixed.columns if c not in ("passes", "taken")],
+        F.coalesce("held", F.lit(0)).cast("long").alias("taken"),
+        "first_time",
+        "first_place",
+    )
+
+
 def in_training_order(docs: DataFrame) -> DataFrame:
     """The documents of the mix, repeats included, with all their columns and sorted by training time.
 
@@ -171,5 +204,4 @@ def in_training_order(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias(ROW), "size", F.explode("passes").alias("reading")
     )
     times = read.where(2 * F.col("reading.words") >= F.col("size")).select(ROW, F.col("reading.time").alias(TIME))
-    ordered = rows.join(times, ROW).repartitionByRange(TIME, ROW).sortWithinPartitions(TIME, ROW)
-    return ordered.select(*docs.columns)
+    return by_time(rows.join(times, ROW)).select(*docs.columns)

@@ -79,11 +79,9 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the training mix takes of every document, and when it first does."""
-    mixed = mixing.mix(_table(spark, root, "documents"))
-    return mixed.select(
-        "doc_id", "size", "source_size", "target", "taken", F.get("passes", F.lit(0))["time"].alias("first_time")
-    )
+    """Words that the mix in training order holds of every document, and where in it the document first stands."""
+    placed = mixing.training_places(mixing.mix(_table(spark, root, "documents")))
+    return placed.select("doc_id", "size", "source_size", "target", "taken", "first_time", "first_place")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

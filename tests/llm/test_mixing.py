@@ -42,6 +42,15 @@ def test_mix(spark, root, documents):
     assert sorted(map(str, got)) == sorted(map(str, Q.document_mix(spark, root).collect()))
 
 
+def test_documents_stand_in_training_order(spark, root):
+    rows = Q.document_mix(spark, root).collect()
+    used = sorted((r for r in rows if r["taken"]), key=lambda r: r["first_place"])
+    assert used[0]["first_place"] == 0 and len({r["first_place"] for r in used}) == len(used)
+    assert [r["first_time"] for r in used] == sorted(r["first_time"] for r in used)
+    assert max(r["first_place"] for r in used) < sum(r["taken"] for r in rows)
+    assert all(r["first_place"] is None for r in rows if not r["taken"])
+
+
 def test_sources_move_along_their_schedules(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "'a b c d' AS text")
     rows = [(r["source"], p["time"]) for r in mixing.mix(docs).collect() for p in r["passes"]]
