@@ -150,8 +150,8 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
         end = end_id.to_bytes(4, "little")
         packer = _Packer(TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
                 texts = part.column(1).to_pylist()
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
                     packer.add(doc_id, ids + end)

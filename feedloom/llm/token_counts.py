@@ -32,8 +32,8 @@ def encode_misses(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = vocabulary.encoder()
         for batch in batches:
             counts: list[int] = []
-            for at in range(0, len(batch), 256):
-                ids = encoder.encode(batch.column(1).slice(at, 256).to_pylist())
+            for at in range(0, len(batch), 1024):
+                ids = encoder.encode(batch.column(1).slice(at, 1024).to_pylist())
                 counts += [len(x) // 4 for x in ids]
             yield pa.record_batch(
                 [batch.column(0), pa.array([vocabulary.version] * len(batch), pa.string()), pa.array(counts, pa.int64())],

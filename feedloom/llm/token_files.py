@@ -162,8 +162,8 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, end_id: int, path
         waiting: list[bytes] = []
         size = 0
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
+            for at in range(0, len(batch), 1024):
+                some = batch.slice(at, 1024)
                 for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
                     doc_ids.append(doc_id)
                     waiting.append(ids + end)

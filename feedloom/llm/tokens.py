@@ -1,10 +1,11 @@
 """Token ids of whole texts, by the tokenizers and sentencepiece libraries.
 
 Byte-level BPE vocabularies cut a text before every space that stands before another
-character, so a text's ids are those of its pieces in turn. The encoder remembers the
-ids of the pieces it has met and passes only new ones to the library, which is several
-times faster than passing whole texts. Vocabularies of any other make get whole texts,
-as do the rare texts with longer runs of white space.
+character and before the line ends that follow one, so a text's ids are those of its
+pieces in turn. The encoder remembers the ids of the pieces it has met and passes only
+new ones to the library, which is several times faster than passing whole texts.
+Vocabularies of any other make get whole texts, as do the rare texts with longer runs
+of white space.
 """
 
 from __future__ import annotations
@@ -15,18 +16,25 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Pieces an encoder remembers (about 200 MB). Beyond that it forgets the long ones, which recur least.
-MAX_PIECES = 1_000_000
-SHORT_PIECE = 6
+#: Pieces an encoder remembers (about 160 MB). Beyond that it keeps those that the latest texts had again.
+MAX_PIECES = 800_000
+
+#: Where one of these ends a word of ASCII letters, its id follows those of the word.
+MARKS = tuple(".,;:!?")
 
 #: New pieces that go to the library as one text.
-JOINED = 1000
+JOINED = 100
+
+#: Stands before the line ends of a piece while the library encodes it.
+BEFORE_LINE = " x"
 
 #: Texts are encoded in groups of about this many characters, so that few pieces are held at once.
-GROUP_CHARS = 1 << 18
+GROUP_CHARS = 1 << 21
 
 
 #: How byte-level vocabularies write a space.
@@ -34,17 +42,34 @@ SPACE = "\u0120"
 
 
 def _cuts_at_words(spec: dict) -> bool:
-    """Whether ids of pieces cut before single spaces join up to the ids of the whole text."""
+    """Whether ids of pieces cut before single spaces and line ends join up to the ids of the whole text."""
     split = spec.get("pre_tokenizer") or {}
     plain = spec.get("normalizer") is None and spec["model"]["type"] == "BPE"
     by_level = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
     added = all(
-        " " not in t["content"] and not (t["lstrip"] or t["rstrip"] or t["single_word"])
+        not any(c.isspace() or c in MARKS for c in t["content"]) and not (t["lstrip"] or t["rstrip"] or t["single_word"])
         for t in spec.get("added_tokens", [])
     )
     return bool(plain and by_level and added)
 
 
+def _spaced(text: str) -> str:
+    """A text with a space more before its line ends, to be cut at its spaces.
+
+    An empty piece then tells of a space beside other white space. Texts with carriage returns are
+    cut at their own spaces alone, as a run of white space must stay whole.
+    """
+    if "\r" in text:
+        return text.replace(" \n", "  \n")
+    # The second and third step put line ends that follow each other back together.
+    return text.replace("\n", " \n").replace("\n \n", "\n\n").replace("\n \n", "\n\n")
+
+
+def _in_run(piece: str) -> bool:
+    """Whether a piece's white space may go on in the piece before or after it."""
+    return not piece or (piece[0] != "\n" and piece[0].isspace()) or (piece[-1] not in "\r\n" and piece[-1].isspace())
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -64,11 +89,12 @@ class Encoder:
             model = Tokenizer.from_str(text)
             model.no_truncation()
             model.no_padding()
-            self.batch = lambda texts: [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
+            self.batch = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
             self.by_piece = _cuts_at_words(json.loads(text))
             if self.by_piece:
                 self.opens = np.zeros(model.get_vocab_size(with_added_tokens=True), bool)
                 self.opens[[i for token, i in model.get_vocab().items() if token[0] == SPACE]] = True
+                self.marks = dict(zip(MARKS, self._packed(list(MARKS))))
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self.batch(texts)]
@@ -87,32 +113,66 @@ class Encoder:
         return out + self._group(group)
 
     def _group(self, texts: list[str]) -> list[bytes]:
-        if not self.by_piece:
+        if not self.by_piece or not texts:
             return self._packed(texts) if texts else []
-        known = self.known
-        cut = [text.split(" ") for text in texts]
-        heads = self._packed([pieces.pop(0) for pieces in cut])
-        new = set().union(*cut).difference(known)
-        runs = {p for p in new if not p or p[0].isspace()}
-        self._learn(list(new - runs))
-        out = []
-        for text, head, pieces in zip(texts, heads, cut):
-            if runs and not runs.isdisjoint(pieces):
-                out += self._packed([text])
-            else:
-                out.append(head + b"".join(map(known.__getitem__, pieces)))
-        if len(known) > MAX_PIECES:
-            self.known = {p: ids for p, ids in known.items() if len(p) <= SHORT_PIECE}
+        cut = pc.split_pattern(pa.array(map(_spaced, texts), pa.string()), " ")
+        first = cut.offsets.to_numpy()
+        coded = cut.values.dictionary_encode()
+        places, pieces = coded.indices.to_numpy().copy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # A text's first piece has no space before it, so each of them has a place of its own.
+        heads = cut.values.take(pa.array(first[:-1])).to_pylist()
+        places[first[:-1]] = np.arange(len(pieces), len(pieces) + len(heads))
+        ids = self._known_ids(pieces)
+        ids += (None if head[-1:].isspace() else found for head, found in zip(heads, self._packed(heads)))
+        in_run = np.array([found is None for found in ids])
+        ids = [found or b"" for found in ids]
+
+        # Every piece's ids are copied from one table to where they stand in the texts.
+        table = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        starts, sizes = (np.cumsum(sizes, dtype=np.int32) - sizes)[places], sizes[places]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        packed = table[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1], dtype=np.int32)].tobytes()
+        edges = [0, *(4 * ends[first[1:] - 1].astype(np.int64)).tolist()]
+        out = list(map(packed.__getitem__, map(slice, edges, edges[1:])))
+        whole = np.unique(np.searchsorted(first, np.flatnonzero(in_run[places]), "right") - 1).tolist()
+        for at, found in zip(whole, self._packed([texts[at] for at in whole])):
+            out[at] = found
         return out
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pieces, each with the one space before it. Only a piece's first id opens with a space."""
-        for at in range(0, len(pieces), JOINED):
-            some = pieces[at : at + JOINED]
-            ids = np.array(self.batch([" " + " ".join(some)])[0], "<u4")
+    def _known_ids(self, pieces: list[str]) -> list[bytes | None]:
+        """The ids of different pieces with the space before them; None for those in a run of white space."""
+        known = self.known
+        ids = list(map(known.get, pieces))
+        places = [at for at, found in enumerate(ids) if found is None and not _in_run(pieces[at])]
+        new = [pieces[at] for at in places]
+        full = len(known) + len(new) > MAX_PIECES
+        again = {p: found for p, found in zip(pieces, ids) if found is not None} if full else known
+        lines = [p for p in new if p[0] == "\n"]
+        marked = [p for p in new if p[-1] in MARKS and p.isascii() and p[:-1].isalpha()]
+        words = {p[:-1] for p in marked}.difference(known)
+        words.update(p for p in new if p[0] != "\n")
+        self._learn(list(words.difference(marked)), " ")
+        self._learn(lines, BEFORE_LINE)
+        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        for at, piece in zip(places, new):
+            ids[at] = known[piece]
+        self.known = again
+        return ids
+
+    def _learn(self, pieces: list[str], before: str) -> None:
+        """Remember the ids of pieces, each encoded after ``before``, whose space alone opens an id.
+
+        A single space belongs to the piece; the ids of anything longer are left out.
+        """
+        skip = 0 if before == " " else 4 * len(self.batch([before])[0])
+        for first in range(0, len(pieces), JOINED):
+            some = pieces[first : first + JOINED]
+            ids = np.array(self.batch([before + before.join(some)])[0], "<u4")
             edges = [*(np.flatnonzero(self.opens[ids]) * 4).tolist(), len(ids) * 4]
             packed = ids.tobytes()
-            self.known.update(zip(some, map(packed.__getitem__, map(slice, edges, edges[1:])), strict=True))
+            starts = [at + skip for at in edges[:-1]] if skip else edges[:-1]
+            self.known.update(zip(some, map(packed.__getitem__, map(slice, starts, edges[1:])), strict=True))
 
 
 class Vocabulary:

@@ -1,6 +1,7 @@
 """Token counts, token files and packed sequences against the tokenizers library."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from feedloom.llm import queries as Q
 from feedloom.llm import token_counts, token_files
 from feedloom.llm.packing import near_equal_windows
-from feedloom.llm.tokens import default_vocabulary
+from feedloom.llm.tokens import Encoder, default_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,29 @@ def test_counts(spark, root, documents, ids):
         assert tuple(got[row["doc_id"]])[:4] == want
 
 
+@pytest.fixture
+def encoder(spark):
+    vocabulary = default_vocabulary(spark)
+    return Encoder(vocabulary.name, vocabulary.content.value)
+
+
+def test_pieces_join_up_to_the_ids_of_whole_texts(encoder):
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(1)
+    # Texts made up for the test, with every kind of white space beside words and marks.
+    parts = ["The", "word", "'s", "7", "\u00e9", ".", ",", " ", " ", "\n", "\n", "\r\n", "\t", "\u3000", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(5000)]
+    assert encoder.encode(texts) == [packed(model.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
+def test_known_words_are_not_encoded_again_beside_line_ends_and_marks(encoder):
+    encoder.encode(["x some words here", "x\nsome\nwords\nhere"])
+    batch, passed = encoder.batch, []
+    encoder.batch = lambda texts: passed.extend(texts) or batch(texts)
+    encoder.encode(["x some.\nwords here,\nsome words;\nhere"])
+    assert not any(word in text for text in passed for word in ("some", "words", "here"))
+
+
 def test_later_runs_encode_only_new_texts(spark, root, tmp_path):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     vocabulary, cache = default_vocabulary(spark), str(tmp_path / "cache")
