@@ -44,7 +44,7 @@ def inputs_from_tables(spark: SparkSession, folder: str) -> PmInputs:
         return spark.read.parquet(table_path(folder, name))
 
     return PmInputs(
-        files=spread_documents(read("pm_files"), "source_file"),
+        files=spread_documents(read("pm_files"), "source_file", "content"),
         group_lines=read("om_group_lines"),
         counter_lines=read("counter_lines"),
         schemas=read("out_schemas"),
