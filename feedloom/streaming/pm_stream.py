@@ -19,6 +19,7 @@ from feedloom.operators import measurements as M
 from feedloom.plans import pm_load as P
 from feedloom.sources import lookups as L
 from feedloom.sources.files import decoded_file_path, list_in_few_tasks, relative_path
+from feedloom.streaming.state import start_with_small_state
 
 
 #: Most files of one batch. Batches are large, as each has its fixed costs.
@@ -128,13 +129,8 @@ def start_file_counts(
             f"{out_root}/snapshots/batch={batch_id}"
         )
 
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return start_with_small_state(spark, writer.trigger(availableNow=True))
 
 
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
