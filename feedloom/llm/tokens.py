@@ -100,7 +100,10 @@ class Encoder:
         return [np.array(ids, "<u4").tobytes() for ids in self.batch(texts)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text is empty."""
+        """The ids of each text; a null text is empty.
+
+        Arrow's spare memory is given back, as this process may wait long for its next texts.
+        """
         out: list[bytes] = []
         group: list[str] = []
         room = GROUP_CHARS
@@ -110,7 +113,9 @@ class Encoder:
             if room <= 0:
                 out += self._group(group)
                 group, room = [], GROUP_CHARS
-        return out + self._group(group)
+        out += self._group(group)
+        pa.default_memory_pool().release_unused()
+        return out
 
     def _group(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece or not texts:

@@ -4,8 +4,10 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,6 +42,14 @@ def encoder(spark):
     return Encoder(vocabulary.name, vocabulary.content.value)
 
 
+def test_spare_memory_is_given_back(encoder, monkeypatch):
+    pool, released = Mock(), []
+    pool.release_unused.side_effect = lambda: released.append(len(encoder.known))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    encoder.encode(["some words to encode"])
+    assert released == [len(encoder.known)] and encoder.known
+
+
 def test_pieces_join_up_to_the_ids_of_whole_texts(encoder):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(1)
