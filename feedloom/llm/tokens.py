@@ -129,8 +129,11 @@ class Encoder:
         places[first[:-1]] = np.arange(len(pieces), len(pieces) + len(heads))
         ids = self._known_ids(pieces)
         ids += (None if head[-1:].isspace() else found for head, found in zip(heads, self._packed(heads)))
-        in_run = np.array([found is None for found in ids])
-        ids = [found or b"" for found in ids]
+        unknown = [at for at, found in enumerate(ids) if found is None]
+        in_run = np.zeros(len(ids), bool)
+        in_run[unknown] = True
+        for at in unknown:
+            ids[at] = b""
 
         # Every piece's ids are copied from one table to where they stand in the texts.
         table = np.frombuffer(b"".join(ids), "<u4")
@@ -149,19 +152,22 @@ class Encoder:
         """The ids of different pieces with the space before them; None for those in a run of white space."""
         known = self.known
         ids = list(map(known.get, pieces))
-        places = [at for at, found in enumerate(ids) if found is None and not _in_run(pieces[at])]
+        places = [at for at, found in enumerate(ids) if found is None]
         new = [pieces[at] for at in places]
         full = len(known) + len(new) > MAX_PIECES
         again = {p: found for p, found in zip(pieces, ids) if found is not None} if full else known
-        lines = [p for p in new if p[0] == "\n"]
-        marked = [p for p in new if p[-1] in MARKS and p.isascii() and p[:-1].isalpha()]
-        words = {p[:-1] for p in marked}.difference(known)
-        words.update(p for p in new if p[0] != "\n")
-        self._learn(list(words.difference(marked)), " ")
+        # Most new pieces are letters alone, which one quick test tells from all that need a closer look.
+        words = {p for p in new if p.isalpha()}
+        others = [p for p in new if not p.isalpha() and not _in_run(p)]
+        lines = [p for p in others if p[0] == "\n"]
+        marked = [p for p in others if p[-1] in MARKS and p.isascii() and p[:-1].isalpha()]
+        words.update({p[:-1] for p in marked}.difference(known))
+        words.update({p for p in others if p[0] != "\n"}.difference(marked))
+        self._learn(list(words), " ")
         self._learn(lines, BEFORE_LINE)
-        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
-        for at, piece in zip(places, new):
-            ids[at] = known[piece]
+        known.update([(p, known[p[:-1]] + self.marks[p[-1]]) for p in marked])
+        for at, found in zip(places, map(known.get, new)):
+            ids[at] = found
         self.known = again
         return ids
 

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from feedloom.llm import queries as Q
-from feedloom.llm import token_counts, token_files
+from feedloom.llm import token_counts, token_files, tokens
 from feedloom.llm.packing import near_equal_windows
 from feedloom.llm.tokens import Encoder, default_vocabulary
 
@@ -67,6 +67,13 @@ def test_known_words_are_not_encoded_again_beside_line_ends_and_marks(encoder):
     assert not any(word in text for text in passed for word in ("some", "words", "here"))
 
 
+def test_only_pieces_with_other_characters_than_letters_get_a_closer_look(encoder, monkeypatch):
+    looked_at, look = [], tokens._in_run
+    monkeypatch.setattr(tokens, "_in_run", lambda piece: looked_at.append(piece) or look(piece))
+    encoder.encode(["The plain wörds, 7 of them\tend here"])
+    assert sorted(looked_at) == ["7", "them\tend", "wörds,"]
+
+
 def test_later_runs_encode_only_new_texts(spark, root, tmp_path):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     vocabulary, cache = default_vocabulary(spark), str(tmp_path / "cache")
