@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and lay them out in sequences of one length."""
-    return packing.pack(docs, default_vocabulary(spark), SEQUENCE_END_ID)
+    """Encode the documents and lay them out in sequences of one length.
+
+    Encoders end with their tasks, as other steps need the memory of the same processes.
+    """
+    return packing.pack(docs, default_vocabulary(spark, keep=False), SEQUENCE_END_ID)
 
 
 STAGES = [

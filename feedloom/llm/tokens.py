@@ -187,9 +187,15 @@ class Encoder:
 
 
 class Vocabulary:
-    """A tokenizer file's content, sent once to every executor."""
+    """A tokenizer file's content, sent once to every executor.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``keep``, a process holds its encoder from task to task: encoding is faster, but
+    about 200 MB stay in each process, whatever runs there next. Without it, the encoder
+    ends with the task that asked for it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: bool = True):
+        self.keep = keep
         with open(path, "rb") as f:
             content = f.read()
         self.name = os.path.basename(path)
@@ -200,8 +206,8 @@ class Vocabulary:
         return self.__dict__.copy()
 
     def encoder(self) -> Encoder:
-        """This process's encoder, kept from task to task."""
-        return _encoder(self.version, self)
+        """This process's encoder, or a new one that only the caller holds."""
+        return _encoder(self.version, self) if self.keep else Encoder(self.name, self.content.value)
 
     def __hash__(self) -> int:
         return hash(self.version)
@@ -215,6 +221,6 @@ def _encoder(version: str, vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary.name, vocabulary.content.value)
 
 
-def default_vocabulary(spark: SparkSession) -> Vocabulary:
+def default_vocabulary(spark: SparkSession, keep: bool = True) -> Vocabulary:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import weakref
 import zlib
 from collections import defaultdict
 from unittest.mock import Mock
@@ -74,6 +75,15 @@ def test_only_pieces_with_other_characters_than_letters_get_a_closer_look(encode
     assert sorted(looked_at) == ["7", "them\tend", "wörds,"]
 
 
+def test_an_encoder_that_is_not_kept_ends_with_its_task(spark):
+    vocabulary = default_vocabulary(spark, keep=False)
+    encoder = vocabulary.encoder()
+    assert encoder.encode(["some words"]) == default_vocabulary(spark).encoder().encode(["some words"])
+    left = weakref.ref(encoder)
+    del encoder
+    assert left() is None
+
+
 def test_later_runs_encode_only_new_texts(spark, root, tmp_path):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     vocabulary, cache = default_vocabulary(spark), str(tmp_path / "cache")
